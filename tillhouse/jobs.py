@@ -11,11 +11,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse import schema as S
+from tillhouse.operators import identity, reports, reshape, validate
+from tillhouse.operators.merge import assign_ids, max_id
 from tillhouse.plans import analytics as A
+from tillhouse.plans import integrity, load
 from tillhouse.plans.load import Tables
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.nest import nest_transactions as _nest
+from tillhouse.plans.warehouse import LoadInterrupted, Warehouse
+from tillhouse.functions import collated
 from tillhouse.session import scratch_path
 
 WAREHOUSE_TABLES = {n: f"wh_{n}" for n in S.TABLE_NAMES}
@@ -37,6 +43,10 @@ def docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "txn_docs")
 
 
+def distinct_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.distinct_documents(docs(spark, tables_dir))
+
+
 def new_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse") -> Warehouse:
     """A warehouse in a new folder that starts from the given wh_ tables and file ledger."""
     return Warehouse.create(
@@ -59,7 +69,258 @@ def load_then_sales_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.sales_by_sku(wh.table("transaction_items"), wh.table("products"))
 
 
-# ---- warehouse read queries ----------------------------------------------------------------
+def replay_load_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the batch twice; rows added by the second load and attributes it changed."""
+    wh = new_warehouse(spark, tables_dir)
+    batch = docs(spark, tables_dir)
+    wh.load(batch)
+    first = wh.last_batch()
+    wh.load(batch)
+    return wh.compare_batches(first, wh.last_batch())
+
+
+def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stop a load after the dimensions, run it again, and report as one clean load."""
+    wh = new_warehouse(spark, tables_dir)
+    batch = docs(spark, tables_dir)
+    try:
+        wh.load(batch, interrupt_after="dimensions")
+    except LoadInterrupted:
+        pass
+    if not wh.unfinished_batches():
+        raise RuntimeError("the stopped load left no unfinished batch to redo")
+    # The stopped batch was never committed, so readers never saw its dimension files; the
+    # next load takes the same batch id and redoes it from the committed state.
+    return wh.load(batch)
+
+
+# ---- merge steps -------------------------------------------------------------------------
+def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.batch_documents(docs(spark, tables_dir))
+
+
+def upsert_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.upsert_stores(table(spark, tables_dir, "wh_stores"), _batch(spark, tables_dir))[0]
+
+
+def upsert_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.upsert_customers(table(spark, tables_dir, "wh_customers"), _batch(spark, tables_dir))[0]
+
+
+def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load.upsert_products(table(spark, tables_dir, "wh_products"), _batch(spark, tables_dir))[0]
+
+
+def _after_transactions(spark: SparkSession, tables_dir: str):
+    t = given_tables(spark, tables_dir)
+    batch = _batch(spark, tables_dir)
+    stores, _ = load.upsert_stores(t.stores, batch)
+    customers, _ = load.upsert_customers(t.customers, batch)
+    new_tx = load.insert_new_transactions(t.transactions, batch, stores, customers)
+    return t, batch, t.transactions.select(*S.TRANSACTIONS.fieldNames()).unionByName(new_tx)
+
+
+def insert_new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _after_transactions(spark, tables_dir)[2]
+
+
+def insert_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole item table after the load, with the codes of each item's header and product."""
+    t, batch, transactions = _after_transactions(spark, tables_dir)
+    products, _ = load.upsert_products(t.products, batch)
+    new_items = load.insert_new_items(t.transaction_items, batch, transactions, products)
+    items = t.transaction_items.select(*S.TRANSACTION_ITEMS.fieldNames()).unionByName(new_items)
+    return (
+        items.join(transactions.select("transaction_id", "transaction_code"), "transaction_id", "left")
+        .join(products.select("product_id", "product_code"), "product_id", "left")
+        .select("item_id", "transaction_code", "product_code", "quantity")
+    )
+
+
+def resolve_transaction_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    headers = reshape.stage_transactions(distinct_docs(spark, tables_dir))
+    return load.resolve_transaction_keys(
+        headers, table(spark, tables_dir, "wh_stores"), table(spark, tables_dir, "wh_customers")
+    ).select("src_file", "rec_pos", "transaction_code", "store_id", "customer_id")
+
+
+def resolve_item_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    items = reshape.stage_transaction_items(distinct_docs(spark, tables_dir))
+    return load.resolve_item_keys(
+        items, table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_products")
+    ).select("src_file", "rec_pos", F.col("item_pos").cast("int").alias("item_pos"),
+             "transaction_id", "product_id", "quantity")
+
+
+def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids for customer codes new to the warehouse, increasing in order of first arrival."""
+    batch = _batch(spark, tables_dir)
+    customers = table(spark, tables_dir, "wh_customers")
+    staged = reshape.stage_customers(batch).where(F.col("customer_code").isNotNull())
+    firsts = staged.groupBy(collated(F.col("customer_code")).alias("_k")).agg(
+        F.min(F.struct("src_file", "rec_pos", "customer_code")).alias("_f")
+    )
+    stored = customers.where(F.col("customer_code").isNotNull()).select(collated(F.col("customer_code")).alias("_k"))
+    new = firsts.join(stored, "_k", "left_anti").select(
+        F.col("_f.customer_code").alias("customer_code"),
+        F.col("_f.src_file").alias("first_file"), F.col("_f.rec_pos").alias("first_pos"),
+    )
+    return assign_ids(new, ["first_file", "first_pos"], max_id(customers, "customer_id"), "customer_id").select(
+        "customer_code", "first_file", "first_pos", "customer_id"
+    )
+
+
+def match_keys_collated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.match_keys_collated(docs(spark, tables_dir), table(spark, tables_dir, "wh_customers"))
+
+
+# ---- staging and conforming --------------------------------------------------------------
+def validate_landing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file verdicts; the quarantined files' documents are written with their reason."""
+    d = distinct_docs(spark, tables_dir)
+    checked = validate.with_verdicts(d)
+    checked.where(F.col("quarantined")).drop("quarantined").write.parquet(scratch_path(spark, "quarantine"))
+    return validate.validate_landing_batch(d)
+
+
+def stage_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.stage_products(distinct_docs(spark, tables_dir)).select(
+        "product_code", "sku", "category", "unit_price", "src_file", "rec_pos",
+        F.col("item_pos").cast("int").alias("item_pos"),
+    )
+
+
+def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.stage_transactions(distinct_docs(spark, tables_dir))
+
+
+def stage_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.stage_stores(distinct_docs(spark, tables_dir))
+
+
+def stage_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.stage_customers(distinct_docs(spark, tables_dir))
+
+
+def stage_transaction_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.stage_transaction_items(distinct_docs(spark, tables_dir)).withColumn(
+        "item_pos", F.col("item_pos").cast("int")
+    )
+
+
+def stage_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the five staging tables, replacing earlier ones, and count the rows read back."""
+    from tillhouse.plans.staging import write_staging
+
+    return write_staging(distinct_docs(spark, tables_dir), scratch_path(spark, "staging"))
+
+
+def split_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.split_customer_names(distinct_docs(spark, tables_dir))
+
+
+def parse_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.parse_timestamps(distinct_docs(spark, tables_dir))
+
+
+def conform_datetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.conform_datetimes(distinct_docs(spark, tables_dir))
+
+
+def conform_enums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.conform_enums(distinct_docs(spark, tables_dir))
+
+
+def conform_string_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.conform_string_lengths(distinct_docs(spark, tables_dir))
+
+
+def conform_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.conform_numbers(docs(spark, tables_dir))
+
+
+def basket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.basket_totals(docs(spark, tables_dir))
+
+
+def explode_line_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.explode_line_items(distinct_docs(spark, tables_dir)).withColumn(
+        "item_pos", F.col("item_pos").cast("int")
+    )
+
+
+def dedupe_redelivered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reshape.redelivery_counts(docs(spark, tables_dir))
+
+
+# ---- batch reports -----------------------------------------------------------------------
+def batch_sales_by_store_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.batch_sales_by_store_day(docs(spark, tables_dir))
+
+
+def null_key_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.null_key_rows_report(docs(spark, tables_dir))
+
+
+def resent_transactions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.resent_transactions_report(docs(spark, tables_dir), table(spark, tables_dir, "wh_transactions"))
+
+
+def dimension_conflicts_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dimension_conflicts_in_batch(docs(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.late_arrivals_report(docs(spark, tables_dir))
+
+
+def price_changes_vs_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products whose price the product upsert changes, with old and new price."""
+    old = table(spark, tables_dir, "wh_products")
+    after, _ = load.upsert_products(old, _batch(spark, tables_dir))
+    new_price, old_price = F.col("new_price"), F.col("old_price")
+    pct = F.when(
+        new_price.isNotNull() & old_price.isNotNull() & (old_price != 0),
+        (F.lit(100.0) * (new_price - old_price).cast("double") / old_price.cast("double")),
+    )
+    return (
+        old.where(F.col("product_code").isNotNull())
+        .select("product_id", "product_code", F.col("price").alias("old_price"))
+        .join(after.select("product_id", F.col("price").alias("new_price")), "product_id")
+        .where(~old_price.eqNullSafe(new_price))
+        .select("product_id", "product_code", "old_price", "new_price", pct.alias("change_pct"))
+    )
+
+
+def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identity.customer_identity_clusters(docs(spark, tables_dir), table(spark, tables_dir, "wh_customers"))
+
+
+def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_distinct_customers_by_store(docs(spark, tables_dir))
+
+
+def approx_basket_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_basket_value_percentiles(docs(spark, tables_dir))
+
+
+def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_top_skus(docs(spark, tables_dir))
+
+
+# ---- warehouse checks and read queries ------------------------------------------------------
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_unique_keys(given_tables(spark, tables_dir).as_dict())
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return integrity.check_foreign_keys(given_tables(spark, tables_dir).as_dict())
+
+
+def nest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _nest(given_tables(spark, tables_dir))
+
+
 def sales_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = given_tables(spark, tables_dir)
     return A.sales_by_sku(t.transaction_items, t.products)
@@ -70,3 +331,77 @@ def transactions_in_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.transactions_in_period(
         table(spark, tables_dir, "wh_transactions"), dt.datetime(2025, 11, 1), dt.datetime(2025, 11, 8)
     )
+
+
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = given_tables(spark, tables_dir)
+    return A.customer_history(table(spark, tables_dir, "code_lookups"), t.customers, t.transactions)
+
+
+def items_for_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = given_tables(spark, tables_dir)
+    return A.items_for_transaction(
+        table(spark, tables_dir, "code_lookups"), t.transactions, t.transaction_items, t.products
+    )
+
+
+def customers_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customers_by_code(table(spark, tables_dir, "code_lookups"), table(spark, tables_dir, "wh_customers"))
+
+
+def products_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.products_by_code(table(spark, tables_dir, "code_lookups"), table(spark, tables_dir, "wh_products"))
+
+
+def products_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.products_by_sku(table(spark, tables_dir, "code_lookups"), table(spark, tables_dir, "wh_products"))
+
+
+def daily_sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.daily_sales_by_store(table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_stores"))
+
+
+def monthly_sales_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.monthly_sales_by_region(table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_stores"))
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.customer_lifetime_value(
+        table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_customers")
+    )
+
+
+def loyalty_spend_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.loyalty_spend_comparison(
+        table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_customers")
+    )
+
+
+def payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.payment_method_mix(table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_stores"))
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.basket_size_distribution(
+        table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_transaction_items")
+    )
+
+
+def product_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.product_pair_cooccurrence(
+        table(spark, tables_dir, "wh_transaction_items"), table(spark, tables_dir, "wh_transactions")
+    )
+
+
+def top_products_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.top_products_by_units(
+        table(spark, tables_dir, "wh_transaction_items"), table(spark, tables_dir, "wh_products")
+    )
+
+
+def rfm_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.rfm_customer_segments(table(spark, tables_dir, "wh_transactions"))
+
+
+def first_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.first_purchase_cohorts(table(spark, tables_dir, "wh_transactions"))

@@ -51,6 +51,15 @@ LOG = T.StructType([
 
 LOG_READ = T.StructType(LOG.fields + [T.StructField("batch_id", T.LongType())])
 
+# Files a batch considered: loaded, quarantined (set aside whole) or rejected (unreadable).
+FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("modified_at", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("docs", T.LongType()),
+])
+
 REPORT = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_before", T.LongType()),
@@ -114,8 +123,9 @@ class Warehouse:
         return self.spark.read.schema(LOG_READ).parquet(f"{self.root}/_log")
 
     def _entries(self):
-        return self.log().where(F.col("kind").isin("table", "ledger")).select(
-            "batch_id", "kind", "table_name", "mode", "path"
+        """The commit records' table and ledger entries: a few rows per committed batch."""
+        return self.log().where(F.col("kind").isin("table", "ledger", "files")).select(
+            "batch_id", "kind", "table_name", "mode", "path", "committed_at"
         ).collect()
 
     def last_batch(self) -> int:
@@ -146,18 +156,27 @@ class Warehouse:
 
     def ledger(self) -> DataFrame:
         """Files loaded so far: the starting ledger plus every committed batch's files."""
-        log = self.log()
-        own = log.where(F.col("kind") == "file").select(
-            F.col("file_path").alias("path"), "size_bytes", "modified_at", "batch_id",
-            F.col("committed_at").alias("loaded_at"),
-        )
-        bases = [r.path for r in self._entries() if r.kind == "ledger"]
-        for p in bases:
-            base = self.spark.read.parquet(p).select(
-                *[F.col(f.name).cast(f.dataType) for f in S.FILE_LEDGER.fields]
-            )
-            own = base.unionByName(own)
-        return own
+        fields = [F.col(f.name).cast(f.dataType) for f in S.FILE_LEDGER.fields]
+        out = self.spark.createDataFrame([], S.FILE_LEDGER)
+        for r in self._entries():
+            if r.kind == "ledger":
+                out = out.unionByName(self.spark.read.parquet(r.path).select(*fields))
+            elif r.kind == "files":
+                files = self.spark.read.parquet(r.path).where(F.col("status") != "rejected")
+                out = out.unionByName(
+                    files.withColumn("batch_id", F.lit(r.batch_id)).withColumn(
+                        "loaded_at", F.lit(r.committed_at)
+                    ).select(*fields)
+                )
+        return out
+
+    def file_verdicts(self) -> DataFrame:
+        """Every file a committed batch considered, with its status and document count."""
+        out = self.spark.createDataFrame([], FILES)
+        for r in self._entries():
+            if r.kind == "files":
+                out = out.unionByName(self.spark.read.parquet(r.path).select(*FILES.fieldNames()))
+        return out
 
     def committed_sources(self) -> set[str]:
         rows = self.log().where(F.col("source").isNotNull()).select("source").distinct().collect()
@@ -181,14 +200,14 @@ class Warehouse:
     def load(
         self,
         docs: DataFrame,
-        files: list[tuple] | None = None,
+        files: DataFrame | None = None,
         source: str | None = None,
         interrupt_after: str | None = None,
     ) -> DataFrame:
         """Load one batch of documents and publish it; returns per-table row counts.
 
         files: (path, size_bytes, modified_at, status, docs) rows entered in the ledger by the
-        same commit. source: an identifier of the batch (such as a stream's batch id); a source
+        same commit; status 'loaded' or 'quarantined' marks a file as processed. source: an identifier of the batch (such as a stream's batch id); a source
         already committed is skipped. interrupt_after='dimensions' stops the load after the
         dimension tables are written, leaving the batch unpublished.
         """
@@ -231,28 +250,53 @@ class Warehouse:
             for n, p in written.items()
         ]
         rows.append(self._log_row(kind="quarantine", path=qpath, source=source))
-        for f in files or []:
-            path, size, mtime, status, ndocs = f
-            rows.append(self._log_row(kind="file", file_path=path, size_bytes=size, modified_at=mtime,
-                                      status=status, docs=ndocs, source=source))
+        if files is not None:
+            fpath = self._write(files.select(*[F.col(f.name).cast(f.dataType) for f in FILES.fields]),
+                                "_files", batch_id, attempt)
+            rows.append(self._log_row(kind="files", path=fpath, source=source))
         batch.unpersist()
         self._write_log(batch_id, rows)
         return self.report_since(batch_id - 1)
 
+    def table_as_of(self, name: str, batch_id: int) -> DataFrame:
+        """A table as committed by batch_id (a snapshot, or the appends up to it)."""
+        mine = sorted(
+            (r.batch_id, r.path) for r in self._entries()
+            if r.kind == "table" and r.table_name == name and r.batch_id <= batch_id
+        )
+        paths = [mine[-1][1]] if name in S.DIMENSIONS else [p for _, p in mine]
+        return conform_table(self.spark.read.parquet(*paths), name)
+
+    def compare_batches(self, first: int, second: int) -> DataFrame:
+        """Per table: rows after each batch, rows the second added, and rows it changed.
+
+        A changed row is one present in both states (same surrogate id) whose other columns
+        differ, nulls comparing equal.
+        """
+        out = []
+        for name in S.TABLE_NAMES:
+            a, b = self.table_as_of(name, first), self.table_as_of(name, second)
+            key = S.SURROGATE_KEY[name]
+            others = [c for c in a.columns if c != key]
+            same = None
+            for c in others:
+                eq = F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))
+                same = eq if same is None else same & eq
+            changed = a.alias("a").join(b.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}")).where(~same).count()
+            n1, n2 = a.count(), b.count()
+            out.append((name, n1, n2, n2 - n1, changed))
+        return self.spark.createDataFrame(
+            out, "table_name string, rows_after_first bigint, rows_after_second bigint, "
+                 "extra_rows bigint, changed_rows bigint",
+        )
+
     def report_since(self, batch_id: int) -> DataFrame:
         """Rows per table as of batch_id, rows added since, and rows now."""
         return self.report_between(batch_id, self.last_batch())
 
     def report_between(self, first: int, last: int) -> DataFrame:
-        entries = [r for r in self._entries() if r.kind == "table"]
-
         def rows_as_of(name: str, b: int) -> int:
-            mine = sorted((r.batch_id, r.path) for r in entries if r.table_name == name and r.batch_id <= b)
-            if name in S.DIMENSIONS:
-                paths = [mine[-1][1]]
-            else:
-                paths = [p for _, p in mine]
-            return self.spark.read.parquet(*paths).count()
+            return self.table_as_of(name, b).count()
 
         out = []
         for name in S.TABLE_NAMES:
