@@ -23,6 +23,7 @@ from tillhouse.plans.nest import nest_transactions as _nest
 from tillhouse.plans.warehouse import LoadInterrupted, Warehouse
 from tillhouse.functions import collated
 from tillhouse.session import scratch_path
+from tillhouse.sources import landing
 
 WAREHOUSE_TABLES = {n: f"wh_{n}" for n in S.TABLE_NAMES}
 
@@ -94,6 +95,44 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.load(batch)
 
 
+# ---- landing files -----------------------------------------------------------------------
+def landing_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing folder's files as a listing: path, size_bytes, modified_at, content."""
+    return table(spark, tables_dir, "landing_files").select(*landing.FILE_LISTING.fieldNames())
+
+
+def validate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: skipped, rejected with its reason, or accepted with its documents."""
+    return landing.file_verdicts(landing_listing(spark, tables_dir))
+
+
+def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the accepted landing files; rejected files are written with their reason."""
+    documents, rejected = landing.ingest(landing_listing(spark, tables_dir))
+    rejected.write.parquet(scratch_path(spark, "rejected_files"))
+    return documents
+
+
+def skip_processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eligible landing files that the file ledger does not list with the same size and time."""
+    return landing.unprocessed(landing_listing(spark, tables_dir), table(spark, tables_dir, "file_ledger"))
+
+
+def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly run over the landing folder into a warehouse that starts from the given tables."""
+    from tillhouse.plans.incremental import run_incremental_load
+
+    return run_incremental_load(new_warehouse(spark, tables_dir), landing_listing(spark, tables_dir))
+
+
+def export_json_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write txn_docs as one JSON-array file per source file, then read the folder back."""
+    folder = scratch_path(spark, "export")
+    landing.write_json_arrays(docs(spark, tables_dir), folder)
+    documents, _ = landing.read_json_arrays(spark, folder)
+    return documents.select("src_file", "rec_pos", "transaction_code", "timestamp")
+
+
 # ---- merge steps -------------------------------------------------------------------------
 def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.batch_documents(docs(spark, tables_dir))

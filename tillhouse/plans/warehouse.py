@@ -178,6 +178,14 @@ class Warehouse:
                 out = out.unionByName(self.spark.read.parquet(r.path).select(*FILES.fieldNames()))
         return out
 
+    def batch_files(self, batch_id: int) -> DataFrame:
+        """The files one committed batch considered, with status and document count."""
+        out = self.spark.createDataFrame([], FILES)
+        for r in self._entries():
+            if r.kind == "files" and r.batch_id == batch_id:
+                out = out.unionByName(self.spark.read.parquet(r.path).select(*FILES.fieldNames()))
+        return out
+
     def committed_sources(self) -> set[str]:
         rows = self.log().where(F.col("source").isNotNull()).select("source").distinct().collect()
         return {r.source for r in rows}
