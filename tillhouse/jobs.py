@@ -133,6 +133,22 @@ def export_json_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.select("src_file", "rec_pos", "transaction_code", "timestamp")
 
 
+def publish_tables_jdbc(spark: SparkSession, tables_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the five warehouse tables over JDBC and compare what reads back.
+
+    Without a URL the tables go to an in-memory embedded Derby database inside this Spark
+    process, which only a single-process (local) session can share between its tasks.
+    """
+    from tillhouse.sources.jdbc import publish_tables
+
+    props = {}
+    if url is None:
+        url = f"jdbc:derby:memory:{scratch_path(spark, 'publish').rsplit('/', 1)[-1].replace('-', '_')};create=true"
+        props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    tables = {n: table(spark, tables_dir, wh) for n, wh in WAREHOUSE_TABLES.items()}
+    return publish_tables(spark, tables, url, props)
+
+
 # ---- merge steps -------------------------------------------------------------------------
 def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load.batch_documents(docs(spark, tables_dir))
