@@ -460,3 +460,8 @@ def rfm_customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.first_purchase_cohorts(table(spark, tables_dir, "wh_transactions"))
+
+
+def store_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per store for the week after the stored history, by weekday means."""
+    return A.store_sales_forecast(table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_stores"))

@@ -242,3 +242,40 @@ def first_purchase_cohorts(transactions: DataFrame) -> DataFrame:
     return active.join(sizes, "c").select(
         F.date_format("c", "yyyy-MM").alias("cohort_month"), "month_offset", "active_customers", "cohort_size"
     )
+
+
+def store_sales_forecast(transactions: DataFrame, stores: DataFrame, weeks: int = 4) -> DataFrame:
+    """Next week's daily sales per store: the mean of the same weekday over the last weeks.
+
+    The history ends on the last stored day; each store's calendar over the last `weeks`
+    weeks counts a day without sales as zero. Work is one aggregate per store and day, a
+    calendar of weeks*7 rows per store, and one aggregate per store and weekday; the end date
+    is a one-row aggregate joined to every row.
+    """
+    day = F.to_date("created_at")
+    daily = transactions.where(F.col("store_id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
+        "store_id", day.alias("day")
+    ).agg(F.sum("total_amount").alias("sales"))
+    end = transactions.agg(F.max(day).alias("end_day"))
+    span = weeks * 7
+    calendar = (
+        stores.select("store_id", "store_code").crossJoin(F.broadcast(end))
+        .select(
+            "store_id", "store_code", "end_day",
+            F.explode(F.sequence(F.date_sub("end_day", span - 1), F.col("end_day"))).alias("day"),
+        )
+    )
+    history = calendar.join(daily, ["store_id", "day"], "left").select(
+        "store_id", "store_code", "end_day", F.dayofweek("day").alias("weekday"),
+        F.coalesce(F.col("sales"), F.lit(0)).cast("decimal(20,2)").alias("sales"),
+    )
+    per_weekday = history.groupBy("store_id", "store_code", "end_day", "weekday").agg(
+        F.avg("sales").alias("mean_sales"), F.count(F.lit(1)).alias("history_days")
+    )
+    ahead = per_weekday.select(
+        "*", F.explode(F.sequence(F.date_add("end_day", 1), F.date_add("end_day", 7))).alias("forecast_date")
+    ).where(F.dayofweek("forecast_date") == F.col("weekday"))
+    return ahead.select(
+        "store_id", "store_code", "forecast_date",
+        F.round(F.col("mean_sales"), 2).cast("decimal(20,2)").alias("forecast_sales"), "history_days",
+    )
