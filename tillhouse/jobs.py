@@ -465,3 +465,9 @@ def first_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per store for the week after the stored history, by weekday means."""
     return A.store_sales_forecast(table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_stores"))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buying customers in four k-means segments of recency, purchases, spend and basket mix."""
+    t = given_tables(spark, tables_dir)
+    return A.customer_segments_kmeans(t.transactions, t.transaction_items, t.products)

@@ -279,3 +279,48 @@ def store_sales_forecast(transactions: DataFrame, stores: DataFrame, weeks: int
         "store_id", "store_code", "forecast_date",
         F.round(F.col("mean_sales"), 2).cast("decimal(20,2)").alias("forecast_sales"), "history_days",
     )
+
+
+def customer_features(transactions: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per buying customer: recency in days, purchases, spend, units per basket, categories."""
+    end = transactions.agg(F.max("created_at").alias("_end"))
+    per = transactions.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("created_at").alias("last"), F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("spend"),
+    )
+    lines = items.join(transactions.select("transaction_id", "customer_id"), "transaction_id").join(
+        products.select("product_id", "category"), "product_id", "left"
+    )
+    mix = lines.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sum("quantity").cast("double").alias("units"), F.count_distinct("category").alias("categories")
+    )
+    return per.crossJoin(F.broadcast(end)).join(mix, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce(F.datediff(F.to_date("_end"), F.to_date("last")), F.lit(0)).cast("double").alias("recency_days"),
+        F.col("purchases").cast("double").alias("purchases"), "spend",
+        (F.coalesce(F.col("units"), F.lit(0.0)) / F.col("purchases")).alias("units_per_basket"),
+        F.coalesce(F.col("categories"), F.lit(0)).cast("double").alias("categories"),
+    )
+
+
+def customer_segments_kmeans(
+    transactions: DataFrame, items: DataFrame, products: DataFrame, k: int = 4, seed: int = 7
+) -> DataFrame:
+    """Behavioural segments of buying customers by k-means on standardised features.
+
+    Spark ML's k-means runs distributed (k-means|| start, then Lloyd iterations over the
+    partitions); only the k centres travel to the driver.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    feats = customer_features(transactions, items, products)
+    cols = ["recency_days", "purchases", "spend", "units_per_basket", "categories"]
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=cols, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+        KMeans(featuresCol="_x", predictionCol="segment", k=k, seed=seed),
+    ])
+    model = pipeline.fit(feats)
+    return model.transform(feats).select("customer_id", *cols, F.col("segment").cast("int"))
