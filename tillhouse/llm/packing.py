@@ -11,10 +11,11 @@ Null text counts as empty: such a document is one piece that holds the end-of-do
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,21 +24,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.numbering import number_within
 
-CACHED_WORDS = 400_000
+CACHED = 400_000
 
 
-class WordTokens:
+class WordTokens(dict):
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
-    For byte-level BPE tokenizers that lower the case and split at white space, then into runs of
-    letters and of punctuation. So each part between spaces and line ends is looked up whole, a new one by its
-    letters and its punctuation, and only what is new then is tokenised. CACHED_WORDS bounds
-    what is remembered of either.
+    For byte-level BPE tokenizers that lower the case, drop white space and split the rest by
+    SPLIT. The dictionary holds the ids of parts between spaces and line ends. A part that it
+    lacks is put together from its words, which are remembered as well. CACHED bounds either
+    memory: a full one takes no more parts, and forgets its words.
     """
 
-    # A word and what follows it, where lower-casing and splitting hold no surprises: no digits,
-    # apostrophes or combining marks.
-    PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+    # Characters that Unicode normalisation leaves alone, and whose lower case is one character.
+    PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]*")
+    # The tokenizer's split pattern, for lower-case text of such characters.
+    SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
+    SPECIAL = "<|"  # how special tokens start
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -46,39 +49,36 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.parts.__getitem__, parts))
-        except KeyError:
-            pass
-        if len(self.parts) > CACHED_WORDS:
-            self.parts.clear()
-        for part in parts:
-            if part not in self.parts:
-                plain = self.PLAIN.fullmatch(part.lower())
-                self.parts[part] = self._word(plain[1]) + self._word(plain[2]) if plain else self._tokens(part)
-        return b"".join(map(self.parts.__getitem__, parts))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, part: str) -> bytes:
+        if self.PLAIN.fullmatch(part) and self.SPECIAL not in part:
+            found = b"".join([self.words.get(w) or self._word(w) for w in self.SPLIT.findall(part.lower())])
+        else:
+            found = self._bytes(self.tokenizer.encode(part, add_special_tokens=False).ids)
+        if len(self) < CACHED:
+            self[part] = found
+        return found
 
     def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) > CACHED_WORDS:
-                self.words = {"": b""}
-            # Such a word needs no further normalising or splitting.
-            symbols = word if word.isascii() else self.byte_level.pre_tokenize_str(word)[0][0]
-            found = self.words[word] = self._bytes([t.id for t in self.model.tokenize(symbols)])
+        if len(self.words) >= CACHED:
+            self.words.clear()
+        symbols = word if word.isascii() else self.byte_level.pre_tokenize_str(word)[0][0]
+        found = self.words[word] = self._bytes([t.id for t in self.model.tokenize(symbols)])
         return found
 
-    def _tokens(self, text: str) -> bytes:
-        return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
     @staticmethod
     def _bytes(ids: list[int]) -> bytes:
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
+
+
+@cache
+def word_tokens(tokenizer_json: str) -> WordTokens:
+    """One for each Python worker, which keeps what it knows from task to task."""
+    return WordTokens(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -92,8 +92,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     width = 4 * capacity
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokens = WordTokens(tokenizer_json)
+        tokens = word_tokens(tokenizer_json)
         for frame in frames:
             for low in range(0, len(frame), 500):
                 rows = [
