@@ -52,20 +52,16 @@ def branches(messages: DataFrame) -> DataFrame:
     leaves = up.join(replied, same_tree & (F.col("message_id") == F.col("known")), "left_anti")
     reach = leaves.select("tree_id", F.col("message_id").alias("leaf"), "message_id", F.lit(0).cast("long").alias("distance"))
     longest = ids.groupBy("tree_id").count().agg(F.max("count")).first()[0] or 0
-    reached = 1  # every ancestor nearer than this is in reach
+    # Each message that has an ancestor at the distance `reached`, with that ancestor.
+    links = up.where("above is not null").select(F.col("tree_id").alias("t"), F.col("message_id").alias("known"), "above")
+    reached = 1
     while reached < longest:
-        step = up.select(F.col("tree_id").alias("t"), F.col("message_id").alias("known"), "above")
-        here = same_tree & (F.col("message_id") == F.col("known"))
-        further = reach.join(step.where("above is not null"), here).select(
+        further = reach.join(links, same_tree & (F.col("message_id") == F.col("known"))).select(
             "tree_id", "leaf", F.col("above").alias("message_id"), (F.col("distance") + reached).alias("distance")
         )
         reach = reach.unionByName(further).checkpoint()
-        above = same_tree & (F.col("u.above") == F.col("known"))
-        up = (
-            up.alias("u").join(step.select("t", "known", F.col("above").alias("next")), above, "left")
-            .select("tree_id", "message_id", F.col("next").alias("above"))
-            .checkpoint()
-        )
+        nearer, upper = links.alias("n"), links.alias("u")
+        links = nearer.join(upper, F.expr("n.t <=> u.t and n.above = u.known")).select("n.t", "n.known", "u.above").checkpoint()
         reached *= 2
     roots = ids.join(parents, same_tree & (F.col("parent_id") == F.col("known")), "left_anti")
     rooted = reach.join(roots.select(F.col("tree_id").alias("t"), F.col("message_id").alias("known")),
