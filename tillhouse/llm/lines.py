@@ -99,17 +99,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     """The documents with `text` cut to the lines that stay, and with n_lines and n_dropped."""
     kept_lines = F.expr(
         "filter(split(_text, '\\n'), (line, i) -> "
-        "(shiftright(coalesce(keep[i div 64], -1L), i % 64) & 1L) = 1L)"
+        "(shiftright(coalesce(_keep[i div 64], -1L), i % 64) & 1L) = 1L)"
     )
-    text = F.when(F.col("keep").isNull(), F.col("_text")).otherwise(F.array_join(kept_lines, "\n"))
+    text = F.when(F.col("_keep").isNull(), F.col("_text")).otherwise(F.array_join(kept_lines, "\n"))
+    bitmaps = keep_bitmaps(docs, min_chars).withColumnsRenamed({"keep": "_keep", "n_dropped": "_dropped"})
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return (
         _identified(docs)
-        .join(keep_bitmaps(docs, min_chars), ["_doc", "_version"], "left")
+        .join(bitmaps, ["_doc", "_version"], "left")
         .withColumns({
             "text": text,
             "n_lines": F.size(F.split("_text", "\n")).cast("long"),
-            "n_dropped": F.coalesce("n_dropped", F.lit(0)).cast("long"),
+            "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
         })
         .select(*columns, "n_lines", "n_dropped")
     )

@@ -172,11 +172,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         packing_plan(counts, capacity),
         "length long, first_rank long, end_rank long, first_sequence long, offset long",
     )
-    ranked = number_within(pieces, "length", ["doc_id", "piece"], "rank").alias("p")
+    ranked = number_within(pieces, "length", ["doc_id", "piece"], "_rank").alias("p")
     # The plan has a few rows for each length at most, however many pieces there are.
     placed = ranked.join(
         F.broadcast(plan.alias("plan")),
-        F.expr("p.length = plan.length and rank >= first_rank and rank < end_rank"),
+        F.expr("p.length = plan.length and p._rank >= plan.first_rank and p._rank < plan.end_rank"),
     )
-    sequence = F.col("first_sequence") + F.col("rank") - F.col("first_rank")
-    return placed.select("p.*", sequence.alias("sequence_id"), "offset").drop("rank")
+    sequence = F.col("plan.first_sequence") + F.col("p._rank") - F.col("plan.first_rank")
+    return placed.select(*[f"p.{c}" for c in pieces.columns], sequence.alias("sequence_id"), "plan.offset")
