@@ -1,11 +1,13 @@
-"""The weekday-mean forecast equals a direct computation over the stored transactions."""
+"""The weekday-mean forecast: against a direct computation, and by its error on a week held out."""
 
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tests.compare import first_difference, normalised_rows, spark_rows
 from tillhouse import jobs
+from tillhouse.plans.analytics import store_sales_forecast
 
 
 def test_forecast_matches_brute_force(spark, data_dir):
@@ -14,7 +16,8 @@ def test_forecast_matches_brute_force(spark, data_dir):
     stores = pd.read_parquet(f"{base}/wh_stores.parquet")
     tx = tx[tx["created_at"].notna()]
     end = tx["created_at"].max().date()
-    days = [end - dt.timedelta(days=i) for i in range(28)]
+    first = tx["created_at"].min().date()
+    days = [end - dt.timedelta(days=i) for i in range((end - first).days + 1)]
     sales = {}
     for r in tx[tx["store_id"].notna()].itertuples():
         key = (int(r.store_id), r.created_at.date())
@@ -29,3 +32,16 @@ def test_forecast_matches_brute_force(spark, data_dir):
             expected.append((int(s.store_id), s.store_code, day, round(mean + 1e-9, 2), len(same)))
     got = jobs.store_sales_forecast(spark, base)
     assert first_difference(spark_rows(got), normalised_rows(expected)) is None
+
+
+def test_forecast_beats_the_overall_mean_on_the_last_week(spark, data_dir):
+    tx = jobs.table(spark, f"{data_dir}/sf0.1", "wh_transactions")
+    stores = jobs.table(spark, f"{data_dir}/sf0.1", "wh_stores")
+    cut = tx.select(F.date_sub(F.to_date(F.max("created_at")), 7)).first()[0]
+    known = tx.where(F.to_date("created_at") <= F.lit(cut))
+    actual = tx.where(F.to_date("created_at") > F.lit(cut)).groupBy("store_id", F.to_date("created_at").alias("forecast_date"))
+    rows = store_sales_forecast(known, stores).join(
+        actual.agg(F.sum("total_amount").alias("actual")), ["store_id", "forecast_date"]
+    ).toPandas().astype({"forecast_sales": float, "actual": float})
+    error = (rows["forecast_sales"] - rows["actual"]).abs().sum() / rows["actual"].sum()
+    assert len(rows) > 100 and error < 0.6

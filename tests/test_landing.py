@@ -1,12 +1,21 @@
 """Landing files: verdicts on built files, the JSON-array round trip and the hourly run."""
 
 import datetime as dt
+import json
+import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tests.compare import first_difference, spark_rows
 from tillhouse import jobs
 from tillhouse.sources import landing
+from tillhouse.streaming.landing import (
+    archive_committed_files,
+    ingested_documents,
+    run_continuous_load,
+    run_landing_ingest,
+)
 
 T0 = dt.datetime(2026, 1, 2, 3, 4, 5)
 DOC = '{"transaction_code": "TXN-0000000A", "timestamp": "2026-01-02T03:04:05", "line_items": []}'
@@ -88,3 +97,65 @@ def test_incremental_run_twice(spark, data_dir):
     assert len(first) == pending
     second = run_incremental_load(wh, listing).collect()
     assert second == [] and wh.last_batch() == batch
+
+
+def test_only_one_whole_json_array_is_accepted(spark):
+    # Made-up file contents, most of them deliberately corrupted.
+    doc = '{"transaction_code": "T", "line_items": [{"sku": "a", "quantity": 3.0}, {"sku": "b", "quantity": 2.5}, {"sku": "c", "quantity": 9007199254740993}]}'
+    contents = {
+        "good": f" [{doc}]\n", "twice": f"[{doc}] [{doc}]", "comma": f"[{doc}],[{doc}]", "bracket": f"[{doc}]]",
+        "quotes": f"[{doc}]".replace('"', "'"), "cut": f"[{doc}"[:-5], "member": f'[{doc}],"b":[{doc}]',
+    }
+    files = spark.createDataFrame([(f"incoming/{k}.json", v) for k, v in contents.items()], "path string, content string")
+    checked = landing.parsed_files(files).select("path", "reject_reason", "docs").collect()
+    reasons = {r.path[9:-5]: r.reject_reason for r in checked}
+    assert reasons.pop("good") is None
+    assert set(reasons.values()) == {"bad_json"}
+    quantities = [i.quantity for r in checked if r.docs for d in r.docs for i in d.line_items]
+    assert quantities == [3, None, 9007199254740993]
+
+
+def _old_file(root: Path, name: str, code: str, days: int) -> Path:
+    """A made-up landing file dated some days back."""
+    path = root / "incoming" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(json.dumps([{
+        "transaction_code": code, "timestamp": "2026-01-02T03:04:05", "line_items": [],
+        "store": {"store_code": "STR-10"}, "customer": {"customer_code": "USR-100"},
+    }]))
+    then = path.stat().st_mtime - days * 86400
+    os.utime(path, (then, then))
+    return path
+
+
+def test_restarted_stream_reads_old_files_and_archives_only_what_it_read(spark, tmp_path):
+    root, out, archive = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "archive")
+    run = lambda: run_landing_ingest(spark, str(root), out, str(tmp_path / "checkpoint"), archive_dir=archive)
+    first = _old_file(root, "transactions_20260102_030405_a_1.json", "TXN-1", 0)
+    run()
+    assert not first.exists()
+    _old_file(root, "transactions_20251201_030405_a_1.json", "TXN-2", 30)
+    run()
+    assert {r.transaction_code for r in ingested_documents(spark, out).collect()} == {"TXN-1", "TXN-2"}
+    reused = _old_file(root, "transactions_20260102_030405_a_1.json", "TXN-3 is longer", 1)
+    assert archive_committed_files(spark, str(root), archive, out) == 0 and reused.exists()
+
+
+def test_a_second_checkpoint_loads_its_own_files(spark, data_dir, tmp_path):
+    warehouse = jobs.new_warehouse(spark, f"{data_dir}/odd")
+    for number in (1, 2):
+        root = tmp_path / f"landing{number}"
+        _old_file(root, f"transactions_2026010{number}_030405_a_1.json", f"TXN-NEW{number}", 0)
+        run_continuous_load(spark, str(root), warehouse, str(tmp_path / f"checkpoint{number}"))
+    stored = warehouse.table("transactions").where("transaction_code like 'TXN-NEW%'")
+    assert {r.transaction_code for r in stored.collect()} == {"TXN-NEW1", "TXN-NEW2"}
+
+
+def test_load_records_every_file_in_the_ledger(spark, data_dir):
+    warehouse = jobs.new_warehouse(spark, f"{data_dir}/odd")
+    batch = jobs.docs(spark, f"{data_dir}/odd")
+    before = warehouse.ledger().count()
+    warehouse.load(batch, files=jobs.landed_files(batch))
+    listed = warehouse.ledger()
+    assert listed.count() - before == batch.where("src_file is not null").select("src_file").distinct().count()
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

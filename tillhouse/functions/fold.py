@@ -16,4 +16,4 @@ def fold_text(c: Column) -> Column:
     stripped = F.call_function(
         "reflect", F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents"), c
     )
-    return F.lower(stripped)
+    return F.lower(F.upper(stripped))  # upper case first, so that ß equals ss

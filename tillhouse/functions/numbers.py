@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import PRICE_LIMIT, SALES_TAX_RATE
 
-WORK_DECIMAL = "decimal(38,10)"
-SUM_DECIMAL = "decimal(38,6)"
+# A double's text has 17 significant digits at most, so 20 places hold all that matter to cents.
+TEXT_DECIMAL = "decimal(38,20)"
+SUM_DECIMAL = "decimal(38,16)"
+LARGEST = 1e17  # amounts beyond it count as this much, far outside every warehouse type
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
 def shortest_decimal(x: Column) -> Column:
-    """The decimal written by the double's shortest text."""
-    return x.try_cast("string").try_cast(WORK_DECIMAL)
+    """The decimal written by the double's shortest text; null for null and NaN."""
+    bounded = F.greatest(F.least(x, F.lit(LARGEST)), F.lit(-LARGEST))
+    return F.when(x.isNotNull() & ~F.isnan(x), bounded).try_cast("string").try_cast(TEXT_DECIMAL)
 
 
 def round_money(x: Column) -> Column:
@@ -38,13 +41,26 @@ def fit_price(unit_price: Column) -> Column:
 
 def clamp_int(q: Column) -> Column:
     """A 64-bit quantity clamped to the 32-bit signed range."""
-    return F.least(F.greatest(q, F.lit(INT_MIN).cast("bigint")), F.lit(INT_MAX).cast("bigint")).cast("int")
+    held = F.least(F.greatest(q, F.lit(INT_MIN).cast("bigint")), F.lit(INT_MAX).cast("bigint"))
+    return F.when(q.isNotNull(), held).cast("int")
 
 
 def clamp_decimal(x: Column, bound: str, target: str) -> Column:
     """A decimal clamped to [-bound, bound] and cast to the target decimal type."""
     b = F.lit(bound).cast("decimal(38,2)")
-    return F.least(F.greatest(x, -b), b).cast(target)
+    return F.when(x.isNotNull(), F.least(F.greatest(x, -b), b)).cast(target)
+
+
+def line_amount(line: Column) -> Column:
+    """Price x quantity, exact to 16 places.
+
+    Prices and quantities too large for that have no digits so far behind the point: a double's
+    text ends after 17.
+    """
+    price, quantity = shortest_decimal(line["unit_price"]), line["quantity"]
+    exact = price.try_cast("decimal(25,16)") * quantity.try_cast("decimal(12,0)")
+    large = price.try_cast("decimal(24,6)") * quantity.cast("decimal(19,0)")
+    return F.coalesce(exact.try_cast(SUM_DECIMAL), large.try_cast(SUM_DECIMAL))
 
 
 def basket_total(line_items: Column) -> Column:
@@ -56,7 +72,7 @@ def basket_total(line_items: Column) -> Column:
     total = F.aggregate(
         line_items,
         F.lit(0).cast(SUM_DECIMAL),
-        lambda acc, x: (acc + shortest_decimal(x["unit_price"]) * x["quantity"].cast("decimal(20,0)")).cast(SUM_DECIMAL),
+        lambda acc, x: (acc + line_amount(x)).try_cast(SUM_DECIMAL),
     )
     return F.round(total, 2).cast("decimal(38,2)")
 

@@ -59,7 +59,6 @@ def conform_datetime(ts: Column) -> Column:
 
 def file_time(path: Column) -> Column:
     """Landing time stamped in a file name: the yyyyMMdd_HHmmss after 'transactions_'."""
-    stamp = F.regexp_extract(path, r"transactions_(\d{8}_\d{6})", 1)
-    return F.try_to_timestamp(F.when(stamp != "", stamp), F.lit("yyyyMMdd_HHmmss")).cast(
-        "timestamp_ntz"
-    )
+    stamp = r"^.*?transactions_(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})(\d{2}).*$"
+    text = F.regexp_replace(path, stamp, "$1-$2-$3 $4:$5:$6")
+    return F.when(path.rlike(stamp), text).try_cast("timestamp_ntz")

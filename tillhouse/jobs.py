@@ -22,6 +22,7 @@ from tillhouse.plans.load import Tables
 from tillhouse.plans.nest import nest_transactions as _nest
 from tillhouse.plans.warehouse import LoadInterrupted, Warehouse
 from tillhouse.functions import collated
+from tillhouse.functions.times import file_time
 from tillhouse.session import scratch_path
 from tillhouse.sources import landing
 
@@ -56,11 +57,22 @@ def new_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse")
     )
 
 
+def landed_files(batch: DataFrame) -> DataFrame:
+    """Ledger rows for the files that documents came from; the documents do not tell their size."""
+    return validate.validate_landing_batch(batch).where("src_file is not null").select(
+        F.col("src_file").alias("path"), F.lit(None).cast("long").alias("size_bytes"),
+        file_time(F.col("src_file")).alias("modified_at"),
+        F.when(F.col("status") == "ok", F.lit("loaded")).otherwise(F.col("status")).alias("status"),
+        F.col("doc_count").alias("docs"),
+    )
+
+
 # ---- loads -------------------------------------------------------------------------------
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load txn_docs into the warehouse; per table rows before, inserted and after."""
     wh = new_warehouse(spark, tables_dir)
-    return wh.load(docs(spark, tables_dir))
+    batch = docs(spark, tables_dir)
+    return wh.load(batch, files=landed_files(batch))
 
 
 def load_then_sales_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,7 @@
 """Customer identity clusters: codes linked, directly or through a chain, by shared e-mail.
 
-Connected components on the bipartite code–e-mail graph by min-label propagation: every code
-starts labelled with itself; each round an e-mail takes the smallest label of its codes and a
-code the smallest label of its e-mails. Rounds are joins and partial aggregates, so a household
-e-mail shared by many codes is reduced before its shuffle. Each round's labels are
-checkpointed, which cuts the lineage and survives lost executors. Rounds stop when no label
-changes; their number is bounded by the longest chain, not by the data size.
+E-mails and codes are the nodes of one graph. E-mail nodes start with a character that sorts after
+all code keys, so the smallest node of a component that holds a code is its smallest code key.
 """
 
 from __future__ import annotations
@@ -14,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fold import fold_text
+from tillhouse.operators.components import component_roots
+
+AFTER_CODES = "\U0010ffff"
 
 
 def code_email_links(docs: DataFrame, customers: DataFrame) -> DataFrame:
@@ -30,26 +29,15 @@ def code_email_links(docs: DataFrame, customers: DataFrame) -> DataFrame:
     return links.join(keys, "code").select("code_key", "email_key").distinct()
 
 
-def connected_codes(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_codes(links: DataFrame) -> DataFrame:
     """(code_key, cluster_id) with cluster_id the smallest code key of the component."""
-    edges = links.where(F.col("email_key").isNotNull()).select("code_key", "email_key").distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = links.select("code_key").distinct().withColumn("label", F.col("code_key"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "code_key").groupBy("email_key").agg(F.min("label").alias("label"))
-        proposed = edges.join(email_label, "email_key").select("code_key", "label")
-        new = proposed.unionByName(labels).groupBy("code_key").agg(F.min("label").alias("label"))
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "code_key").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "cluster_id")
+    edges = links.where("email_key is not null").select(
+        F.col("code_key").alias("a"), F.concat(F.lit(AFTER_CODES), F.col("email_key")).alias("b")
+    )
+    roots = component_roots(edges).select(F.col("node").alias("code_key"), "root")
+    return links.select("code_key").distinct().join(roots, "code_key", "left").select(
+        "code_key", F.coalesce("root", "code_key").alias("cluster_id")
+    )
 
 
 def customer_identity_clusters(docs: DataFrame, customers: DataFrame) -> DataFrame:

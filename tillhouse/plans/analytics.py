@@ -19,7 +19,10 @@ MONEY = "decimal(38,2)"
 
 
 def _avg_money(total, n) -> F.Column:
-    return F.round(total / n, 2).cast(MONEY)
+    """total / n rounded once, halves away from zero: in whole cents, as a quotient has no end."""
+    cents = F.abs(total * 100).cast("decimal(36,0)")
+    rounded = F.call_function("div", 2 * cents + n, 2 * n).cast("decimal(36,0)")
+    return (F.signum(total.cast("double")).cast("int") * rounded / 100).cast(MONEY)
 
 
 def sales_by_sku(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -244,25 +247,23 @@ def first_purchase_cohorts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def store_sales_forecast(transactions: DataFrame, stores: DataFrame, weeks: int = 4) -> DataFrame:
-    """Next week's daily sales per store: the mean of the same weekday over the last weeks.
+def store_sales_forecast(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Next week's daily sales per store: the mean of the same weekday over the whole history.
 
-    The history ends on the last stored day; each store's calendar over the last `weeks`
-    weeks counts a day without sales as zero. Work is one aggregate per store and day, a
-    calendar of weeks*7 rows per store, and one aggregate per store and weekday; the end date
-    is a one-row aggregate joined to every row.
+    The history runs from the first stored day to the last; a day without sales counts as zero.
+    Work is one aggregate per store and day, a calendar of one row per store and day, and one
+    aggregate per store and weekday; the first and last day are a one-row aggregate.
     """
     day = F.to_date("created_at")
     daily = transactions.where(F.col("store_id").isNotNull() & F.col("created_at").isNotNull()).groupBy(
         "store_id", day.alias("day")
     ).agg(F.sum("total_amount").alias("sales"))
-    end = transactions.agg(F.max(day).alias("end_day"))
-    span = weeks * 7
+    end = transactions.agg(F.min(day).alias("first_day"), F.max(day).alias("end_day"))
     calendar = (
         stores.select("store_id", "store_code").crossJoin(F.broadcast(end))
         .select(
             "store_id", "store_code", "end_day",
-            F.explode(F.sequence(F.date_sub("end_day", span - 1), F.col("end_day"))).alias("day"),
+            F.explode(F.sequence("first_day", "end_day")).alias("day"),
         )
     )
     history = calendar.join(daily, ["store_id", "day"], "left").select(

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,29 +49,20 @@ class Tables:
         return {n: getattr(self, n) for n in S.TABLE_NAMES}
 
 
-def read_tables(spark, paths: dict[str, str]) -> Tables:
-    """Warehouse tables from Parquet paths keyed by table name."""
-    return Tables(**{n: spark.read.parquet(paths[n]) for n in S.TABLE_NAMES})
-
+def split_batch(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loadable documents, quarantined documents with their reason) of checked_batch()."""
+    batch = checked.where(~F.col("quarantined")).drop("fatal_reason", "quarantined")
+    return batch, checked.where(F.col("quarantined")).drop("quarantined")
 
-def prepare_batch(docs: DataFrame, persist: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(loadable documents, quarantined documents with their reason).
 
-    Copies count once, and a file with any fatal document is set aside whole. The loadable
-    documents feed five merges, so they are persisted (recomputed from the source if an
-    executor is lost).
-    """
-    checked = with_verdicts(distinct_documents(docs))
-    if persist:
-        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    batch = checked.where(~F.col("quarantined")).drop("fatal_reason", "quarantined")
-    quarantine = checked.where(F.col("quarantined")).drop("quarantined")
-    return batch, quarantine
+def checked_batch(docs: DataFrame) -> DataFrame:
+    """Documents with their verdicts: copies count once, a file with a fatal one is set aside whole."""
+    return with_verdicts(distinct_documents(docs))
 
 
 def batch_documents(docs: DataFrame) -> DataFrame:
-    """Distinct documents outside quarantined files, without persisting."""
-    return prepare_batch(docs, persist=False)[0]
+    """Distinct documents outside quarantined files."""
+    return split_batch(checked_batch(docs))[0]
 
 
 def upsert_stores(stores: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -163,34 +153,3 @@ def insert_new_items(
         start=max_id(items, "item_id"),
     )
     return new.select(*S.TRANSACTION_ITEMS.fieldNames())
-
-
-@dataclass
-class LoadOutput:
-    """All five tables after a load, the rows each gained and the quarantined documents."""
-
-    tables: Tables
-    inserted: dict[str, DataFrame]
-    quarantine: DataFrame
-
-
-def load_star_schema(docs: DataFrame, before: Tables) -> LoadOutput:
-    """Lazy load of one batch into the given tables, without writing anything.
-
-    For a durable, all-or-nothing load use Warehouse.load, which writes each step and reads it
-    back before the next one.
-    """
-    batch, quarantine = prepare_batch(docs)
-    stores, new_stores = upsert_stores(before.stores, batch)
-    customers, new_customers = upsert_customers(before.customers, batch)
-    products, new_products = upsert_products(before.products, batch)
-    new_tx = insert_new_transactions(before.transactions, batch, stores, customers)
-    transactions = before.transactions.select(*S.TRANSACTIONS.fieldNames()).unionByName(new_tx)
-    new_items = insert_new_items(before.transaction_items, batch, transactions, products)
-    items = before.transaction_items.select(*S.TRANSACTION_ITEMS.fieldNames()).unionByName(new_items)
-    return LoadOutput(
-        Tables(stores, customers, products, transactions, items),
-        {"stores": new_stores, "customers": new_customers, "products": new_products,
-         "transactions": new_tx, "transaction_items": new_items},
-        quarantine,
-    )

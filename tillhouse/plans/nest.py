@@ -22,7 +22,8 @@ def nest_transactions(t: Tables, currency: str = "USD") -> DataFrame:
     and ordered by item id; dimensions join on their ids.
     """
     items = (
-        t.transaction_items.select("item_id", "transaction_id", "product_id", "quantity")
+        t.transaction_items.where("transaction_id is not null")
+        .select("item_id", "transaction_id", "product_id", "quantity")
         .join(t.products.select("product_id", "product_code", "sku", "category", "price"), "product_id", "left")
         .groupBy("transaction_id")
         .agg(F.array_sort(F.collect_list(F.struct(
@@ -52,7 +53,8 @@ def nest_transactions(t: Tables, currency: str = "USD") -> DataFrame:
         .join(items, "transaction_id", "left")
         .select(
             "transaction_id", "transaction_code",
-            F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+            F.substring(F.replace(F.col("created_at").cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T")), 1, 19)
+            .alias("timestamp"),
             "store", "customer",
             F.coalesce(F.col("line_items"), empty).alias("line_items"),
             F.struct(

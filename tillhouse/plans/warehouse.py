@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,8 @@ from tillhouse.plans.load import (
     Tables,
     insert_new_items,
     insert_new_transactions,
-    prepare_batch,
+    checked_batch,
+    split_batch,
     upsert_customers,
     upsert_products,
     upsert_stores,
@@ -228,7 +230,18 @@ class Warehouse:
             f"{self.root}/_attempts/batch_id={batch_id}/attempt={attempt}"
         )
         before = self.tables()
-        batch, quarantine = prepare_batch(docs)
+        # The loadable documents feed five merges. Lost parts are computed again from the source.
+        checked = checked_batch(docs).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rows = self._merge(before, *split_batch(checked), batch_id, attempt, files, source, interrupt_after)
+        finally:
+            checked.unpersist()
+        self._write_log(batch_id, rows)
+        return self.report_since(batch_id - 1)
+
+    def _merge(self, before, batch, quarantine, batch_id, attempt, files, source, interrupt_after) -> list:
+        """Write the five tables after the batch, in order; returns the rows of the commit record."""
+        spark = self.spark
         written: dict[str, str] = {}
         after: dict[str, DataFrame] = {}
         upserts = {"stores": upsert_stores, "customers": upsert_customers, "products": upsert_products}
@@ -237,7 +250,6 @@ class Warehouse:
             written[name] = self._write(conform_table(whole, name), name, batch_id, attempt)
             after[name] = conform_table(spark.read.parquet(written[name]), name)
         if interrupt_after == "dimensions":
-            batch.unpersist()
             raise LoadInterrupted(f"batch {batch_id} stopped after the dimension tables")
         new_tx = insert_new_transactions(before.transactions, batch, after["stores"], after["customers"])
         written["transactions"] = self._write(conform_table(new_tx, "transactions"), "transactions", batch_id, attempt)
@@ -262,9 +274,7 @@ class Warehouse:
             fpath = self._write(files.select(*[F.col(f.name).cast(f.dataType) for f in FILES.fields]),
                                 "_files", batch_id, attempt)
             rows.append(self._log_row(kind="files", path=fpath, source=source))
-        batch.unpersist()
-        self._write_log(batch_id, rows)
-        return self.report_since(batch_id - 1)
+        return rows
 
     def table_as_of(self, name: str, batch_id: int) -> DataFrame:
         """A table as committed by batch_id (a snapshot, or the appends up to it)."""
