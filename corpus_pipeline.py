@@ -3,6 +3,9 @@
 Each stage takes what the one before it kept, as written to a table, and applies its decisions:
 documents of low quality go, repeated lines go, one document of each group of near duplicates
 stays, documents that hold benchmark passages go, and the rest is packed into sequences.
+
+A document without doc_id is known by its text instead. Null texts count as empty; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,17 +34,25 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.select(docs.columns)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    """The documents with `_id`, which is never null."""
+    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest doc_id in each group of near duplicates, and those in none."""
-    groups = near_duplicate_groups(docs, shingle_words=3, radius=2)
-    copies = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    known = _identified(docs)
+    groups = near_duplicate_groups(known.select(F.col("_id").alias("doc_id"), "text"), shingle_words=3, radius=2)
+    copies = groups.where("doc_id > component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return known.join(copies, "_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    known = _identified(docs)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = find_passages(known.select(F.col("_id").alias("doc_id"), "text"), benchmark)
+    return known.join(found.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Lines are compared by key: the line without ASCII white space at its ends, A-Z in lower case.
 Keys of at least `min_chars` code points found in two documents or more keep their lines only in
 the smallest doc_id. Only 128-bit hashes of keys are shuffled, never text. They are partitioned
-by hash, sorted by document and position, and one pass over each run sees the first occurrence
-before all others. The outcome is one keep bitmap per document, of which only the 64-line words
+by ranges of the hash, sorted by document and position, and one pass over each run sees the first
+occurrence before all others. Hashes are uniform, so equal ranges hold about as many lines. The outcome is one keep bitmap per document, of which only the 64-line words
 that drop something are stored.
 
 A key that very many documents share is divided by document over `SPREAD` tasks, each with its
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 MIN_CHARS = 10
 SPREAD = 64
 MOST_DIVIDED = 1024
+RANGE_BITS = 16  # the hash is cut into 2 ** 16 ranges, however many tasks there are
 SAMPLED = 64  # one document in so many is looked at for frequent keys
 _SPACE = " \t\n\x0b\x0c\r"
 _LAST = 2**63 - 1  # orders a null doc_id after all others
@@ -73,7 +74,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     lines = lines.join(F.broadcast(frequent), "h1", "left").withColumn(
         "part", F.when(F.col("divided"), F.pmod(F.xxhash64("_doc"), F.lit(SPREAD))).otherwise(F.lit(0))
     )
-    run = Window.partitionBy("h1", "h2", "part").orderBy("_doc", "at")
+    lines = lines.withColumn("range", F.shiftrightunsigned("h1", 64 - RANGE_BITS)).repartition("range", "part")
+    run = Window.partitionBy("range", "part", "h1", "h2").orderBy("_doc", "at")
     seen = (
         lines.withColumn("first_doc", F.first("_doc").over(run))
         .where(F.col("divided") | (F.col("_doc") > F.col("first_doc")))
