@@ -130,7 +130,10 @@ def _old_file(root: Path, name: str, code: str, days: int) -> Path:
 
 def test_restarted_stream_reads_old_files_and_archives_only_what_it_read(spark, tmp_path):
     root, out, archive = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "archive")
-    run = lambda: run_landing_ingest(spark, str(root), out, str(tmp_path / "checkpoint"), archive_dir=archive)
+
+    def run():
+        run_landing_ingest(spark, str(root), out, str(tmp_path / "checkpoint"), archive_dir=archive)
+
     first = _old_file(root, "transactions_20260102_030405_a_1.json", "TXN-1", 0)
     run()
     assert not first.exists()

@@ -41,7 +41,7 @@ def test_clamping_keeps_nulls(spark):
 def test_basket_totals_are_exact_before_rounding(spark):
     baskets = [
         [], [(4.99499999999999, 1)], [(0.333333333333333, 3), (1.115, 1)], [(1.005, 5_000_000_000)], [(2.5, None)],
-        [(19.9949999, 1000), (-0.0000001, 3)],
+        [(19.9949999, 1000), (-0.0000001, 3)], [(2.7849999999999997, 1), (16.15, 5)], [(0.28499999999999998, 1), (1e16, 3)],
     ]
     rows = spark.createDataFrame([(b,) for b in baskets], "l array<struct<unit_price: double, quantity: bigint>>")
     found = [r[0] for r in rows.select(basket_total(F.col("l"))).collect()]

@@ -13,7 +13,7 @@ from tillhouse.schema import PRICE_LIMIT, SALES_TAX_RATE
 
 # A double's text has 17 significant digits at most, so 20 places hold all that matter to cents.
 TEXT_DECIMAL = "decimal(38,20)"
-SUM_DECIMAL = "decimal(38,16)"
+TEXT_PRICE = "decimal(26,20)"  # the same places for a price below a million
 LARGEST = 1e17  # amounts beyond it count as this much, far outside every warehouse type
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -51,30 +51,27 @@ def clamp_decimal(x: Column, bound: str, target: str) -> Column:
     return F.when(x.isNotNull(), F.least(F.greatest(x, -b), b)).cast(target)
 
 
-def line_amount(line: Column) -> Column:
-    """Price x quantity, exact to 16 places.
+def _basket_sum(line_items: Column, price_type: str, quantity_type: str, total_type: str) -> Column:
+    """Sum of price x quantity over a basket, added in the given types, then rounded to two
+    places; null where a value does not fit."""
+    def add(total: Column, line: Column) -> Column:
+        price = shortest_decimal(line["unit_price"]).try_cast(price_type)
+        amount = F.try_multiply(price, line["quantity"].try_cast(quantity_type))
+        return (total + amount.try_cast(total_type)).try_cast(total_type)
 
-    Prices and quantities too large for that have no digits so far behind the point: a double's
-    text ends after 17.
-    """
-    price, quantity = shortest_decimal(line["unit_price"]), line["quantity"]
-    exact = price.try_cast("decimal(25,16)") * quantity.try_cast("decimal(12,0)")
-    large = price.try_cast("decimal(24,6)") * quantity.cast("decimal(19,0)")
-    return F.coalesce(exact.try_cast(SUM_DECIMAL), large.try_cast(SUM_DECIMAL))
+    return F.round(F.aggregate(line_items, F.lit(0).cast(total_type), add), 2).cast("decimal(38,2)")
 
 
 def basket_total(line_items: Column) -> Column:
     """Exact sum of price x quantity over a basket, rounded to two places.
 
     Evaluated inside the row with a higher-order function, so no shuffle is needed. An empty
-    basket gives 0; a null price or quantity anywhere gives null.
+    basket gives 0; a null price or quantity anywhere gives null. Types have 37 digits, since
+    Spark drops a decimal place where a sum of two could need more than 38.
     """
-    total = F.aggregate(
-        line_items,
-        F.lit(0).cast(SUM_DECIMAL),
-        lambda acc, x: (acc + line_amount(x)).try_cast(SUM_DECIMAL),
-    )
-    return F.round(total, 2).cast("decimal(38,2)")
+    exact = _basket_sum(line_items, TEXT_PRICE, "decimal(11,0)", "decimal(37,20)")
+    large = _basket_sum(line_items, "decimal(24,6)", "decimal(19,0)", "decimal(37,6)")
+    return F.coalesce(exact, large)
 
 
 def sales_tax(total: Column, rate: str = SALES_TAX_RATE) -> Column:
