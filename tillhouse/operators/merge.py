@@ -16,6 +16,9 @@ from tillhouse.functions import collated
 _PID = "_pid"
 _POS = "_pos"
 
+# Rows of a batch (codes and attributes, each of limited length) that every executor can hold.
+BROADCAST_ROWS = 200_000
+
 
 def max_id(df: DataFrame, id_col: str) -> int:
     """Largest id in a table, 0 when it is empty."""
@@ -30,13 +33,12 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], start: int, id_col: str
     task: rows are range-partitioned and sorted, each row records its partition and its
     position inside it, and the result is checkpointed so those positions are fixed. The
     per-partition counts (one number per partition) give each partition's offset. The result
-    does not depend on how the input was partitioned.
+    does not depend on how the input was partitioned. The number of partitions is left to
+    adaptive execution, so few new rows make few files.
     """
-    spark = df.sparkSession
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     pid = F.spark_partition_id()
     placed = (
-        df.repartitionByRange(n, *order_cols)
+        df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn(_PID, pid)
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
@@ -53,6 +55,30 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str], start: int, id_col: str
     return placed.withColumn(id_col, base + F.col(_POS) + 1).drop(_PID, _POS)
 
 
+class _Arrivals:
+    """One row per key of a batch, kept in the checkpoint folder, to compare with a stored table.
+
+    A batch is usually far smaller than the table, which then is neither shuffled nor sorted:
+    up to BROADCAST_ROWS the batch goes to the table; beyond that both are shuffled by key.
+    """
+
+    def __init__(self, rows: DataFrame, key_cols: Sequence[str]):
+        self.rows, self.keys = rows.checkpoint(eager=True), list(key_cols)
+        self.small = self.rows.count() <= BROADCAST_ROWS
+
+    def _sent(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+    def beside(self, stored: DataFrame) -> DataFrame:
+        """All stored rows, with what arrived for their key."""
+        return stored.join(self._sent(self.rows), self.keys, "left")
+
+    def absent_from(self, stored: DataFrame) -> DataFrame:
+        """The arrivals whose key is not stored."""
+        known = stored.select(*self.keys).join(self._sent(self.rows.select(*self.keys)), self.keys, "left_semi")
+        return self.rows.join(known, self.keys, "left_anti")
+
+
 def upsert_dimension(
     stored: DataFrame,
     staged: DataFrame,
@@ -76,20 +102,18 @@ def upsert_dimension(
     seq = F.struct(*seq_cols)
     code = F.col(code_col)
     keyed = staged.where(code.isNotNull()).withColumn("_k", collated(code))
-    latest = keyed.groupBy("_k").agg(
+    arrivals = _Arrivals(keyed.groupBy("_k").agg(
         F.max(F.struct(seq.alias("s"), F.struct(*attr_cols).alias("a"))).alias("_last"),
         F.min(F.struct(seq.alias("s"), code.alias("c"))).alias("_first"),
-    )
+    ), ["_k"])
     stored_keyed = stored.where(code.isNotNull()).withColumn("_k", collated(code))
-    merged = stored_keyed.join(latest, "_k", "full_outer")
     in_batch = F.col("_last").isNotNull()
-    is_stored = F.col(id_col).isNotNull()
-    kept = merged.where(is_stored).select(
+    kept = arrivals.beside(stored_keyed).select(
         id_col,
         code_col,
         *[F.when(in_batch, F.col(f"_last.a.{a}")).otherwise(F.col(a)).alias(a) for a in attr_cols],
     )
-    fresh = merged.where(~is_stored).select(
+    fresh = arrivals.absent_from(stored_keyed).select(
         *[F.col(f"_first.s.{s}").alias(s) for s in seq_cols],
         F.col("_first.c").alias(code_col),
         *[F.col(f"_last.a.{a}").alias(a) for a in attr_cols],
@@ -120,14 +144,12 @@ def insert_absent(
     """
     seq = F.struct(*seq_cols)
     has_key = F.lit(True) if null_key_col is None else F.col(null_key_col).isNotNull()
-    firsts = (
-        staged.where(has_key)
-        .groupBy(*key_cols)
-        .agg(F.min(F.struct(seq.alias("s"), F.struct(*value_cols).alias("v"))).alias("_f"))
-        .join(stored_keys.select(*key_cols), list(key_cols), "left_anti")
-        .select(*[F.col(f"_f.s.{s}").alias(s) for s in seq_cols], "_f.v.*")
+    firsts = staged.where(has_key).groupBy(*key_cols).agg(
+        F.min(F.struct(seq.alias("s"), F.struct(*value_cols).alias("v"))).alias("_f")
+    )
+    rows = _Arrivals(firsts, key_cols).absent_from(stored_keys).select(
+        *[F.col(f"_f.s.{s}").alias(s) for s in seq_cols], "_f.v.*"
     )
-    rows = firsts
     if null_key_col is not None:
         rows = rows.unionByName(staged.where(~has_key).select(*seq_cols, *value_cols))
     return assign_ids(rows, seq_cols, start, id_col)

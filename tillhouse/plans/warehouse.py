@@ -156,37 +156,34 @@ class Warehouse:
             n: conform_table(self.spark.read.parquet(*paths[n]), n) for n in S.TABLE_NAMES
         })
 
+    def _considered(self, entries) -> DataFrame:
+        """Files that the given commits considered, with batch_id: one read, however many commits."""
+        paths = [r.path for r in entries if r.kind == "files"]
+        schema = T.StructType(FILES.fields + [T.StructField("batch_id", T.LongType())])
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        files = self.spark.read.option("basePath", f"{self.root}/_files").parquet(*paths)
+        return files.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
     def ledger(self) -> DataFrame:
         """Files loaded so far: the starting ledger plus every committed batch's files."""
         fields = [F.col(f.name).cast(f.dataType) for f in S.FILE_LEDGER.fields]
-        out = self.spark.createDataFrame([], S.FILE_LEDGER)
-        for r in self._entries():
+        entries = self._entries()
+        commits = self.log().where(F.col("kind") == "files").select("batch_id", F.col("committed_at").alias("loaded_at"))
+        loaded = self._considered(entries).where(F.col("status") != "rejected").join(commits, "batch_id")
+        out = loaded.select(*fields)
+        for r in entries:
             if r.kind == "ledger":
                 out = out.unionByName(self.spark.read.parquet(r.path).select(*fields))
-            elif r.kind == "files":
-                files = self.spark.read.parquet(r.path).where(F.col("status") != "rejected")
-                out = out.unionByName(
-                    files.withColumn("batch_id", F.lit(r.batch_id)).withColumn(
-                        "loaded_at", F.lit(r.committed_at)
-                    ).select(*fields)
-                )
         return out
 
     def file_verdicts(self) -> DataFrame:
         """Every file a committed batch considered, with its status and document count."""
-        out = self.spark.createDataFrame([], FILES)
-        for r in self._entries():
-            if r.kind == "files":
-                out = out.unionByName(self.spark.read.parquet(r.path).select(*FILES.fieldNames()))
-        return out
+        return self._considered(self._entries()).drop("batch_id")
 
     def batch_files(self, batch_id: int) -> DataFrame:
         """The files one committed batch considered, with status and document count."""
-        out = self.spark.createDataFrame([], FILES)
-        for r in self._entries():
-            if r.kind == "files" and r.batch_id == batch_id:
-                out = out.unionByName(self.spark.read.parquet(r.path).select(*FILES.fieldNames()))
-        return out
+        return self._considered([r for r in self._entries() if r.batch_id == batch_id]).drop("batch_id")
 
     def committed_sources(self) -> set[str]:
         rows = self.log().where(F.col("source").isNotNull()).select("source").distinct().collect()
@@ -217,9 +214,10 @@ class Warehouse:
         """Load one batch of documents and publish it; returns per-table row counts.
 
         files: (path, size_bytes, modified_at, status, docs) rows entered in the ledger by the
-        same commit; status 'loaded' or 'quarantined' marks a file as processed. source: an identifier of the batch (such as a stream's batch id); a source
-        already committed is skipped. interrupt_after='dimensions' stops the load after the
-        dimension tables are written, leaving the batch unpublished.
+        same commit; status 'loaded' or 'quarantined' marks a file as processed. source: an
+        identifier of the batch (such as a stream's batch id); a source already committed is
+        skipped. interrupt_after='dimensions' stops the load after the dimension tables are
+        written, leaving the batch unpublished.
         """
         spark = self.spark
         if source is not None and source in self.committed_sources():
