@@ -224,7 +224,7 @@ def load(before: dict[str, list[dict]], docs: list[dict]) -> dict[str, list[dict
             "transaction_id": next_id, "transaction_code": code, "created_at": created(d), "store_id": store,
             "customer_id": buyer, "payment_method": payment_method(d),
             "total_amount": clamp(cents(get(d, "payment.total_amount")), Decimal("99999999.99")),
-            "tax": clamp(cents(get(d, "payment.tax")), Decimal("9999.99")),
+            "tax": clamp(cents(get(d, "payment.tax")), Decimal("9999.99")), "src_file": d["src_file"],
         })
         next_id += 1
     headers = ids("transactions", "transaction_code")
@@ -236,9 +236,10 @@ def load(before: dict[str, list[dict]], docs: list[dict]) -> dict[str, list[dict
         if None in pair or pair in pairs:
             continue
         pairs.add(pair)
-        after["transaction_items"].append(
-            {"item_id": next_id, "transaction_id": pair[0], "product_id": pair[1], "quantity": int32(i["quantity"])}
-        )
+        after["transaction_items"].append({
+            "item_id": next_id, "transaction_id": pair[0], "product_id": pair[1], "quantity": int32(i["quantity"]),
+            "src_file": i["src_file"],
+        })
         next_id += 1
     return after
 
@@ -461,7 +462,106 @@ def nested(folder: str) -> list[tuple]:
     return out
 
 
+def stored_products(folder: str) -> dict:
+    """By folded code, the stored product of the smallest id."""
+    out = {}
+    for p in sorted(read(folder, "wh_products"), key=lambda p: p["product_id"]):
+        if p["product_code"] is not None:
+            out.setdefault(fold(p["product_code"]), p)
+    return out
+
+
+def discounts(folder: str) -> list[tuple]:
+    products, seen, groups = stored_products(folder), set(), defaultdict(list)
+    for d in batch(folder):
+        code = fold(d["transaction_code"])
+        if code is not None and code in seen:
+            continue
+        seen.add(code)
+        for i in items(d):
+            if None not in (i["unit_price"], i["quantity"]):
+                p = products.get(fold(i["product_code"]))
+                paid, listed = Decimal(repr(i["unit_price"])), p and p["price"]
+                off = Decimal(0) if listed is None else WIDE.multiply(listed - paid, i["quantity"])
+                day = created(d) and created(d).date()
+                groups[p and p["category"], day].append((i["quantity"], WIDE.multiply(paid, i["quantity"]), off))
+    return [(*key, *(n if j == 0 else n.quantize(CENT, ROUND_HALF_UP, context=WIDE)
+                     for j, n in enumerate(map(sum, zip(*rows))))) for key, rows in groups.items()]
+
+
+def price_history(folder: str) -> list[tuple]:
+    stored = stored_products(folder)
+    spelled = {key: p["product_code"] for key, p in stored.items()}
+    prices = defaultdict(dict)
+    for key, p in stored.items():
+        if p["price"] is not None:
+            prices[key][dt.datetime.min] = p["price"]
+    for d in batch(folder):
+        for i in items(d):
+            if i["product_code"] is not None:
+                key = fold(i["product_code"])
+                spelled.setdefault(key, i["product_code"])
+                if i["unit_price"] is not None and created(d):
+                    prices[key][created(d)] = cents(i["unit_price"])
+    out = []
+    for key, by_time in prices.items():
+        versions = []
+        for at, price in sorted(by_time.items()):
+            if not versions or versions[-1][1] != price:
+                versions.append((None if at == dt.datetime.min else at, price))
+        ends = [at for at, _ in versions[1:]] + [None]
+        out += [(spelled[key], n, price, at, end) for n, ((at, price), end) in enumerate(zip(versions, ends), 1)]
+    return out
+
+
+def accounts(folder: str) -> list[tuple]:
+    """What became of each file's documents and items."""
+    before = warehouse(folder)
+    after = load(before, batch(folder))
+    bad = {v[0] for v in file_verdicts(folder) if v[3] == "quarantined"}
+    stored = {fold(r["transaction_code"]) for r in before["transactions"]} - {None}
+    seen, files = set(), defaultdict(lambda: [0] * 8 + [0.0, Decimal(0)])
+    for d in documents(folder):
+        row, code = files[d["src_file"]], fold(d["transaction_code"] and d["transaction_code"][:20])
+        if d["src_file"] in bad:
+            fate = 1
+        elif None in (get(d, "store.store_code"), get(d, "customer.customer_code")):
+            fate = 2
+        else:
+            fate = 3 if code in stored else 4 if code in seen else 5
+            seen |= {code} - {None}
+        row[0] += 1
+        row[fate] += 1
+        row[6] += len(items(d))
+        row[8] += get(d, "payment.total_amount") or 0.0
+    for r in after["transaction_items"][len(before["transaction_items"]):]:
+        files[r["src_file"]][7] += 1
+    for r in after["transactions"][len(before["transactions"]):]:
+        files[r["src_file"]][9] += r["total_amount"] or 0
+    return [(path, *row) for path, row in files.items()]
+
+
+def erased(folder: str) -> list[tuple]:
+    asked = {fold(r["code"].strip()) for r in read(folder, "code_lookups") if r["kind"] == "customer" and r["code"] is not None}
+
+    def shown(code, full, email):
+        gone = code is not None and fold(code.strip()) in asked
+        return (code, None, None) if gone else (code, full, email)
+
+    stored = [("wh_customers", r["customer_id"], None, None, *shown(
+        r["customer_code"], " ".join(n for n in (r["first_name"], r["last_name"]) if n) or None, r["email"]
+    )) for r in read(folder, "wh_customers")]
+    info = "customer.personal_info"
+    return stored + [("txn_docs", None, d["src_file"], d["rec_pos"], *shown(
+        get(d, "customer.customer_code"), get(d, f"{info}.full_name"), get(d, f"{info}.email")
+    )) for d in documents(folder)]
+
+
 JOBS = {
+    "discounts_by_category_day": discounts,
+    "product_price_history": price_history,
+    "reconcile_load_by_file": accounts,
+    "erase_customers": erased,
     "load_star_schema": load_report,
     "resume_interrupted_load": load_report,
     "replay_load_idempotent": replay_report,

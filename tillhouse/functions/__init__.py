@@ -20,6 +20,7 @@ from tillhouse.functions.numbers import (
     clamp_int,
     clamp_decimal,
     basket_total,
+    exact_total,
     sales_tax,
 )
 from tillhouse.functions.enums import conform_enum, enum_member
@@ -29,6 +30,6 @@ __all__ = [
     "name_tokens", "first_name", "last_name",
     "TIMESTAMP_PATTERN", "timestamp_valid", "parse_timestamp", "conform_datetime", "file_time",
     "shortest_decimal", "round_money", "fit_price", "price_fits", "clamp_int", "clamp_decimal",
-    "basket_total", "sales_tax",
+    "basket_total", "exact_total", "sales_tax",
     "conform_enum", "enum_member",
 ]

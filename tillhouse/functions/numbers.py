@@ -77,3 +77,19 @@ def basket_total(line_items: Column) -> Column:
 def sales_tax(total: Column, rate: str = SALES_TAX_RATE) -> Column:
     """Tax at the given rate, rounded to two places half away from zero."""
     return F.round(total * F.lit(rate).cast("decimal(4,3)"), 2).cast("decimal(38,2)")
+
+
+def exact_total(price: Column, quantity: Column) -> Column:
+    """Aggregate: the exact sum of price x quantity, rounded once to two places; 0 without rows.
+
+    price: a decimal below two million, of up to 20 places. Where a quantity has more than ten
+    digits, or the sum more than 18 before the point, six places of each price count.
+    """
+    limit = 10**10 - 1
+    fine = F.try_sum(F.try_multiply(price.cast("decimal(27,20)"), quantity.try_cast("decimal(10,0)")))
+    coarse = F.sum(price.cast("decimal(13,6)") * quantity.cast("decimal(19,0)"))
+    total = F.coalesce(
+        F.when(F.bool_and(quantity.between(-limit, limit)), F.round(fine, 2).cast("decimal(38,2)")),
+        F.round(coarse, 2).cast("decimal(38,2)"),
+    )
+    return F.coalesce(total, F.lit(0).cast("decimal(38,2)"))

@@ -17,7 +17,7 @@ from tillhouse import schema as S
 from tillhouse.operators import identity, reports, reshape, validate
 from tillhouse.operators.merge import assign_ids, max_id
 from tillhouse.plans import analytics as A
-from tillhouse.plans import integrity, load
+from tillhouse.plans import integrity, load, prices
 from tillhouse.plans.load import Tables
 from tillhouse.plans.nest import nest_transactions as _nest
 from tillhouse.plans.warehouse import LoadInterrupted, Warehouse
@@ -107,6 +107,30 @@ def resume_interrupted_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.load(batch)
 
 
+def compact_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the warehouse into few files, facts by day; rows and files per table and day."""
+    return new_warehouse(spark, tables_dir).compact()
+
+
+def reconcile_load_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load txn_docs and tell, per landing file, what became of its documents and items."""
+    from tillhouse.plans import reconcile
+
+    wh = new_warehouse(spark, tables_dir)
+    batch = docs(spark, tables_dir)
+    return reconcile.reconcile_load_by_file(wh, batch, landed_files(batch), scratch_path(spark, "not_inserted"))
+
+
+def erase_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase names and e-mails of the customers that code_lookups asks for, also from the documents."""
+    from tillhouse.plans import erasure
+
+    return erasure.erase_customers(
+        table(spark, tables_dir, "code_lookups"), table(spark, tables_dir, "wh_customers"),
+        docs(spark, tables_dir), scratch_path(spark, "erased"),
+    )
+
+
 # ---- landing files -----------------------------------------------------------------------
 def landing_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing folder's files as a listing: path, size_bytes, modified_at, content."""
@@ -184,7 +208,8 @@ def _after_transactions(spark: SparkSession, tables_dir: str):
     stores, _ = load.upsert_stores(t.stores, batch)
     customers, _ = load.upsert_customers(t.customers, batch)
     new_tx = load.insert_new_transactions(t.transactions, batch, stores, customers)
-    return t, batch, t.transactions.select(*S.TRANSACTIONS.fieldNames()).unionByName(new_tx)
+    columns = S.TRANSACTIONS.fieldNames()
+    return t, batch, t.transactions.select(*columns).unionByName(new_tx.select(*columns))
 
 
 def insert_new_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +221,8 @@ def insert_new_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, batch, transactions = _after_transactions(spark, tables_dir)
     products, _ = load.upsert_products(t.products, batch)
     new_items = load.insert_new_items(t.transaction_items, batch, transactions, products)
-    items = t.transaction_items.select(*S.TRANSACTION_ITEMS.fieldNames()).unionByName(new_items)
+    columns = S.TRANSACTION_ITEMS.fieldNames()
+    items = t.transaction_items.select(*columns).unionByName(new_items.select(*columns))
     return (
         items.join(transactions.select("transaction_id", "transaction_code"), "transaction_id", "left")
         .join(products.select("product_id", "product_code"), "product_id", "left")
@@ -359,6 +385,14 @@ def price_changes_vs_warehouse(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def discounts_by_category_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.discounts_by_category_day(_batch(spark, tables_dir), table(spark, tables_dir, "wh_products"))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.product_price_history(_batch(spark, tables_dir), table(spark, tables_dir, "wh_products"))
+
+
 def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identity.customer_identity_clusters(docs(spark, tables_dir), table(spark, tables_dir, "wh_customers"))
 
@@ -460,6 +494,12 @@ def product_pair_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.recommend_products(
+        table(spark, tables_dir, "wh_transactions"), table(spark, tables_dir, "wh_transaction_items")
+    )
+
+
 def top_products_by_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.top_products_by_units(
         table(spark, tables_dir, "wh_transaction_items"), table(spark, tables_dir, "wh_products")

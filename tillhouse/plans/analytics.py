@@ -194,6 +194,48 @@ def product_pair_cooccurrence(items: DataFrame, transactions: DataFrame, min_tog
     )
 
 
+def recommend_products(transactions: DataFrame, items: DataFrame, most: int = 5) -> DataFrame:
+    """Up to `most` products per customer that sell together with what they bought, by lift.
+
+    A product's score is its largest lift with one that the customer bought. Of the partners of a
+    bought product, only the best `most` plus as many as the customer has bought can get into the
+    result, so the others are left out before customers and partners are shuffled.
+    """
+    ids = items.select("transaction_id", "product_id").where("transaction_id is not null and product_id is not null")
+    sold = ids.distinct().groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    together = product_pair_cooccurrence(items, transactions)
+    pairs = together.select(F.col("product_a").alias("because_of"), F.col("product_b").alias("product_id"), "together")
+    pairs = pairs.unionByName(pairs.select(
+        F.col("product_id").alias("because_of"), F.col("because_of").alias("product_id"), "together"
+    ))
+    lift = F.col("together") * F.lit(float(transactions.count())) / (F.col("n") * F.col("m"))
+    best = Window.partitionBy("because_of").orderBy(F.desc("score"), "product_id")
+    partners = (
+        pairs.join(sold, "product_id")
+        .join(sold.select(F.col("product_id").alias("because_of"), F.col("n").alias("m")), "because_of")
+        .select("because_of", "product_id", F.round(lift, 6).alias("score"))
+        .withColumn("place", F.row_number().over(best))
+    )
+    bought = (
+        transactions.where("customer_id is not null").select("transaction_id", "customer_id")
+        .join(ids, "transaction_id").select("customer_id", "product_id").distinct()
+    )
+    owned = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
+    candidates = (
+        bought.join(owned, "customer_id").withColumnRenamed("product_id", "because_of")
+        .join(partners, "because_of").where(F.col("place") <= F.col("owned") + most)
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(F.struct("score", (-F.col("because_of")).alias("reason"))).alias("top"))
+        .join(bought, ["customer_id", "product_id"], "left_anti")
+        .select("customer_id", "product_id", "top.score", (-F.col("top.reason")).alias("because_of"))
+    )
+    ranked = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (
+        candidates.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= most)
+        .select("customer_id", "rank", "product_id", "score", "because_of")
+    )
+
+
 def top_products_by_units(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """The k products with most units in each category (ties by product_id).
 

@@ -120,7 +120,10 @@ def resolve_transaction_keys(headers: DataFrame, stores: DataFrame, customers: D
 def insert_new_transactions(
     transactions: DataFrame, batch: DataFrame, stores: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """New header rows: first arrival per unseen collated code; null codes always insert."""
+    """New header rows: first arrival per unseen collated code; null codes always insert.
+
+    Besides the table's columns they have src_file and rec_pos, which tell where they came from.
+    """
     resolved = resolve_transaction_keys(conformed_headers(batch), stores, customers).withColumn(
         "_k", collated(F.col("transaction_code"))
     )
@@ -132,7 +135,7 @@ def insert_new_transactions(
         stored_keys, resolved, id_col="transaction_id", key_cols=["_k"], value_cols=values,
         seq_cols=DOC_KEY, start=max_id(transactions, "transaction_id"), null_key_col="transaction_code",
     )
-    return new.select(*S.TRANSACTIONS.fieldNames())
+    return new.select(*S.TRANSACTIONS.fieldNames(), *DOC_KEY)
 
 
 def resolve_item_keys(items: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -143,7 +146,10 @@ def resolve_item_keys(items: DataFrame, transactions: DataFrame, products: DataF
 def insert_new_items(
     items: DataFrame, batch: DataFrame, transactions: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """New item rows: first arrival per unseen (transaction_id, product_id); no summing."""
+    """New item rows: first arrival per unseen (transaction_id, product_id); no summing.
+
+    Besides the table's columns they have src_file and rec_pos, which tell where they came from.
+    """
     staged = stage_transaction_items(batch).withColumn("quantity", clamp_int(F.col("quantity")))
     resolved = resolve_item_keys(staged, transactions, products)
     new = insert_absent(
@@ -152,4 +158,4 @@ def insert_new_items(
         value_cols=["transaction_id", "product_id", "quantity"], seq_cols=ITEM_KEY,
         start=max_id(items, "item_id"),
     )
-    return new.select(*S.TRANSACTION_ITEMS.fieldNames())
+    return new.select(*S.TRANSACTION_ITEMS.fieldNames(), *DOC_KEY)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.load import Tables
 
 
-def _full_name() -> F.Column:
+def full_name() -> F.Column:
     parts = F.filter(
         F.array(F.col("first_name"), F.col("last_name")), lambda x: x.isNotNull() & (x != "")
     )
@@ -40,7 +40,7 @@ def nest_transactions(t: Tables, currency: str = "USD") -> DataFrame:
         "customer_id",
         F.struct(
             "customer_code",
-            F.struct(_full_name().alias("full_name"), "email").alias("personal_info"),
+            F.struct(full_name().alias("full_name"), "email").alias("personal_info"),
             "loyalty_member",
         ).alias("customer"),
     )

@@ -3,6 +3,7 @@
 Layout under the root folder:
 
     <table>/batch_id=N/attempt=A/   snapshot of a dimension, or the rows a fact table gained
+    <table>_by_day/batch_id=N/attempt=A/created_date=D/  the same, stored by day
     quarantine/batch_id=N/attempt=A/  documents set aside by batch N, with their reason
     _attempts/batch_id=N/attempt=A/   marker written when an attempt starts
     _log/batch_id=N/                 commit record: table paths and the files loaded
@@ -12,6 +13,10 @@ a retry is safe. Nothing is ever overwritten in place: a table is never written
 being read. The commit record doubles as the file ledger, so loaded files are recorded in the
 same, last write. Batch 0 points at the tables the warehouse started from; they are read,
 never copied or changed.
+
+New transactions are stored by the calendar day of created_at, and compact() stores all facts so.
+A table read for a period then opens only the files of its days. New facts also keep the file and
+position of the document that they came from.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse import schema as S
+from tillhouse.plans.analytics import transactions_in_period
 from tillhouse.plans.load import (
     Tables,
     insert_new_items,
@@ -70,10 +76,20 @@ REPORT = T.StructType([
 ])
 
 
+DAY = "created_date"
+
+
 class LoadInterrupted(RuntimeError):
     """Raised by a load asked to stop part-way, as a recovery drill does."""
 
 
+def row_checksum(df: DataFrame) -> tuple:
+    """Number of rows and two sums of row hashes: equal for the same rows in any order."""
+    columns = [*df.columns, *[F.col(c).isNull() for c in df.columns]]  # a hash passes over nulls
+    hashes = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(df.agg(F.count(F.lit(1)), *hashes).first())
+
+
 def conform_table(df: DataFrame, name: str) -> DataFrame:
     """Columns of a warehouse table in order and with the warehouse types."""
     return df.select(*[F.col(f.name).cast(f.dataType) for f in S.TABLE_SCHEMAS[name].fields])
@@ -133,28 +149,54 @@ class Warehouse:
     def last_batch(self) -> int:
         return int(self.log().agg(F.max("batch_id")).first()[0])
 
-    def table_paths(self) -> dict[str, list[str]]:
-        paths: dict[str, list[tuple[int, str]]] = {n: [] for n in S.TABLE_NAMES}
+    def table_paths(self, as_of: int | None = None) -> dict[str, list[str]]:
+        """The folders that make up each table: its last snapshot, and what was appended since."""
+        entries: dict[str, list[tuple[int, str, str]]] = {n: [] for n in S.TABLE_NAMES}
         for r in self._entries():
-            if r.kind == "table":
-                paths[r.table_name].append((r.batch_id, r.mode, r.path))
+            if r.kind == "table" and (as_of is None or r.batch_id <= as_of):
+                entries[r.table_name].append((r.batch_id, r.mode, r.path))
         out = {}
-        for name, entries in paths.items():
-            entries.sort()
-            if name in S.DIMENSIONS:
-                out[name] = [entries[-1][2]]
-            else:
-                out[name] = [p for _, _, p in entries]
+        for name, found in entries.items():
+            found.sort()
+            start = max((i for i, (_, mode, _) in enumerate(found) if mode == "snapshot"), default=0)
+            out[name] = [path for _, _, path in found[start:]]
         return out
 
+    def _read(self, name: str, paths: list[str], days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+        """A table from its folders; `days` keeps the facts of a first to a last day."""
+        base = f"{self.root}/{name}_by_day"
+        stored_by_day = [p for p in paths if p.startswith(f"{base}/")]
+        others = [p for p in paths if p not in stored_by_day]
+        parts = []
+        if others:
+            rows = self.spark.read.parquet(*others)
+            if days:
+                rows = rows.where(F.col("created_at").cast("date").between(*days))
+            parts.append(conform_table(rows, name))
+        if stored_by_day:
+            schema = T.StructType(S.TABLE_SCHEMAS[name].fields + [T.StructField(DAY, T.DateType())])
+            rows = self.spark.read.schema(schema).option("basePath", base).parquet(*stored_by_day)
+            parts.append(conform_table(rows.where(F.col(DAY).between(*days)) if days else rows, name))
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
     def table(self, name: str) -> DataFrame:
-        return conform_table(self.spark.read.parquet(*self.table_paths()[name]), name)
+        return self._read(name, self.table_paths()[name])
+
+    def transactions_in_period(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
+        """Transactions with start <= created_at < end; days outside the period are not read."""
+        days = start.date(), (end - dt.timedelta(microseconds=1)).date()
+        rows = self._read("transactions", self.table_paths()["transactions"], days)
+        return transactions_in_period(rows, start, end)
 
     def tables(self) -> Tables:
         paths = self.table_paths()
-        return Tables(**{
-            n: conform_table(self.spark.read.parquet(*paths[n]), n) for n in S.TABLE_NAMES
-        })
+        return Tables(**{n: self._read(n, paths[n]) for n in S.TABLE_NAMES})
+
+    def added_facts(self, name: str, batch_id: int) -> DataFrame:
+        """Rows that a committed load added to a fact table, with their src_file and rec_pos."""
+        path = next(r.path for r in self._entries() if (r.kind, r.table_name, r.batch_id) == ("table", name, batch_id))
+        origin = [T.StructField("src_file", T.StringType()), T.StructField("rec_pos", T.IntegerType())]
+        return self.spark.read.schema(T.StructType(S.TABLE_SCHEMAS[name].fields + origin)).parquet(path)
 
     def _considered(self, entries) -> DataFrame:
         """Files that the given commits considered, with batch_id: one read, however many commits."""
@@ -204,6 +246,59 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def _write_by_day(self, df: DataFrame, name: str, batch_id: int, attempt: str) -> str:
+        """Store facts by their column created_date: few files a day, several for a very large one."""
+        path = f"{self.root}/{name}_by_day/batch_id={batch_id}/attempt={attempt}"
+        df.hint("rebalance", DAY).write.partitionBy(DAY).mode("errorifexists").parquet(path)
+        return path
+
+    def _start(self, batch_id: int) -> str:
+        attempt = uuid.uuid4().hex[:12]
+        self.spark.createDataFrame([(attempt, _now())], "attempt string, started_at timestamp_ntz").write.parquet(
+            f"{self.root}/_attempts/batch_id={batch_id}/attempt={attempt}"
+        )
+        return attempt
+
+    def compact(self) -> DataFrame:
+        """Rewrite all tables into few files, facts by day; returns rows and files per table and day.
+
+        Transaction items are stored by the day of their transaction. The new tables replace the
+        old ones in one commit, after a checksum has shown that they hold the same rows.
+        """
+        batch_id = self.last_batch() + 1
+        attempt = self._start(batch_id)
+        old = self.tables()
+        days = old.transactions.groupBy("transaction_id").agg(F.min(F.col("created_at").cast("date")).alias(DAY))
+        dated = {
+            "transactions": old.transactions.withColumn(DAY, F.col("created_at").cast("date")),
+            "transaction_items": old.transaction_items.join(days, "transaction_id", "left"),
+        }
+        rows = []
+        for name in S.TABLE_NAMES:
+            before = getattr(old, name)
+            if name in dated:
+                path = self._write_by_day(dated[name], name, batch_id, attempt)
+            else:
+                path = self._write(before.hint("rebalance"), name, batch_id, attempt)
+            held = row_checksum(self._read(name, [path]))
+            if held != row_checksum(before):
+                raise RuntimeError(f"the rewritten table {name} differs from the old one; nothing was replaced")
+            rows.append(self._log_row(kind="table", table_name=name, mode="snapshot", path=path, rows=held[0]))
+        self._write_log(batch_id, rows)
+        return self.stored_files()
+
+    def stored_files(self) -> DataFrame:
+        """(table_name, created_date, row_count, file_count) of compacted tables, counted in their files."""
+        out = None
+        for name, paths in self.table_paths().items():
+            schema = T.StructType(S.TABLE_SCHEMAS[name].fields + [T.StructField(DAY, T.DateType())])
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            counts = rows.select(DAY, F.col("_metadata.file_path").alias("file")).groupBy(DAY).agg(
+                F.count(F.lit(1)).alias("row_count"), F.count_distinct("file").alias("file_count")
+            ).select(F.lit(name).alias("table_name"), DAY, "row_count", "file_count")
+            out = counts if out is None else out.unionByName(counts)
+        return out
+
     def load(
         self,
         docs: DataFrame,
@@ -219,14 +314,10 @@ class Warehouse:
         skipped. interrupt_after='dimensions' stops the load after the dimension tables are
         written, leaving the batch unpublished.
         """
-        spark = self.spark
         if source is not None and source in self.committed_sources():
             return self.report_since(self.last_batch())
         batch_id = self.last_batch() + 1
-        attempt = uuid.uuid4().hex[:12]
-        spark.createDataFrame([(attempt, _now())], "attempt string, started_at timestamp_ntz").write.parquet(
-            f"{self.root}/_attempts/batch_id={batch_id}/attempt={attempt}"
-        )
+        attempt = self._start(batch_id)
         before = self.tables()
         # The loadable documents feed five merges. Lost parts are computed again from the source.
         checked = checked_batch(docs).persist(StorageLevel.MEMORY_AND_DISK)
@@ -250,16 +341,13 @@ class Warehouse:
         if interrupt_after == "dimensions":
             raise LoadInterrupted(f"batch {batch_id} stopped after the dimension tables")
         new_tx = insert_new_transactions(before.transactions, batch, after["stores"], after["customers"])
-        written["transactions"] = self._write(conform_table(new_tx, "transactions"), "transactions", batch_id, attempt)
-        tx_after = before.transactions.unionByName(
-            conform_table(spark.read.parquet(written["transactions"]), "transactions")
-        )
+        dated = new_tx.withColumn(DAY, F.col("created_at").cast("date"))
+        written["transactions"] = self._write_by_day(dated, "transactions", batch_id, attempt)
+        tx_after = before.transactions.unionByName(self._read("transactions", [written["transactions"]]))
         new_items = insert_new_items(before.transaction_items, batch, tx_after, after["products"])
-        written["transaction_items"] = self._write(
-            conform_table(new_items, "transaction_items"), "transaction_items", batch_id, attempt
-        )
+        written["transaction_items"] = self._write(new_items, "transaction_items", batch_id, attempt)
         qpath = self._write(quarantine, "quarantine", batch_id, attempt)
-        counts = {n: spark.read.parquet(p).count() for n, p in written.items()}
+        counts = {n: self._read(n, [p]).count() for n, p in written.items()}
         rows = [
             self._log_row(
                 kind="table", table_name=n, mode="snapshot" if n in S.DIMENSIONS else "append",
@@ -276,12 +364,7 @@ class Warehouse:
 
     def table_as_of(self, name: str, batch_id: int) -> DataFrame:
         """A table as committed by batch_id (a snapshot, or the appends up to it)."""
-        mine = sorted(
-            (r.batch_id, r.path) for r in self._entries()
-            if r.kind == "table" and r.table_name == name and r.batch_id <= batch_id
-        )
-        paths = [mine[-1][1]] if name in S.DIMENSIONS else [p for _, p in mine]
-        return conform_table(self.spark.read.parquet(*paths), name)
+        return self._read(name, self.table_paths(batch_id)[name])
 
     def compare_batches(self, first: int, second: int) -> DataFrame:
         """Per table: rows after each batch, rows the second added, and rows it changed.
