@@ -5,7 +5,7 @@ documents of low quality go, repeated lines go, one document of each group of ne
 stays, documents that hold benchmark passages go, and the rest is packed into sequences.
 
 A document without doc_id is known by its text instead. Null texts count as empty; an empty table
-gives an empty result.
+gives an empty result. Columns besides those of documents stay, whatever their names.
 """
 
 from __future__ import annotations
@@ -24,35 +24,37 @@ from tillhouse.session import scratch_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = docs.withColumn("_score", quality_score(F.col("text"), model))
-    return scored.where(F.col("_score") >= ACCEPTED).drop("_score")
+    return docs.where(quality_score(F.col("text"), model) >= ACCEPTED)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that a document of smaller doc_id has too."""
-    kept = drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    kept = drop_repeated_lines(docs.select("doc_id", "text", others))
+    return kept.select(*[changed[c].alias(c) if c in changed else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """The documents with `_id`, which is never null."""
-    return docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    """(row, id): each document whole, with an id that is never null."""
+    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest doc_id in each group of near duplicates, and those in none."""
     known = _identified(docs)
-    groups = near_duplicate_groups(known.select(F.col("_id").alias("doc_id"), "text"), shingle_words=3, radius=2)
-    copies = groups.where("doc_id > component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return known.join(copies, "_id", "left_anti").select(docs.columns)
+    groups = near_duplicate_groups(known.select(F.col("id").alias("doc_id"), "row.text"), shingle_words=3, radius=2)
+    copies = groups.where("doc_id > component_id").select(F.col("doc_id").alias("id")).distinct()
+    return known.join(copies, "id", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     known = _identified(docs)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_passages(known.select(F.col("_id").alias("doc_id"), "text"), benchmark)
-    return known.join(found.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_anti").select(docs.columns)
+    found = find_passages(known.select(F.col("id").alias("doc_id"), "row.text"), benchmark)
+    return known.join(found.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,11 +60,13 @@ def test_two_pieces_replace_the_smallest_where_they_fit_better():
 def test_shards_are_near_equal_in_bytes_despite_ties(spark):
     pick = random.Random(3)
     rows = [(i if i % 50 else None, pick.randint(16, 400), "hot" if i % 3 else str(i)) for i in range(4000)]
-    frame = spark.createDataFrame(rows, "doc_id long, size long, source string").checkpoint()
+    frame = spark.createDataFrame(rows, "doc_id long, size long, source string")
+    frame = frame.withColumns({name: F.lit(name) for name in ("_tie", "_node", "shard")}).checkpoint()
     dimensions = {"source": F.crc32(F.encode("source", "UTF-8")), "same": F.lit(1), "size": F.col("size")}
     sharded = shard_by_metadata(frame, dimensions, "doc_id", 7)
     sizes = [r.b for r in sharded.groupBy("shard").agg(F.sum("size").alias("b")).collect()]
     assert sharded.count() == 4000 and len(sizes) == 7
+    assert sharded.columns == frame.columns and sharded.select("_node").distinct().first()[0] == "_node"
     assert max(sizes) - min(sizes) < 0.15 * sum(sizes) / 7
     assert shard_by_metadata(frame.limit(0), dimensions, "doc_id", 7).count() == 0
     assert shard_by_metadata(frame.limit(2).checkpoint(), dimensions, "doc_id", 7).count() == 2

@@ -56,3 +56,17 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir, tmp_path):
         result.write.parquet(f"{tmp_path}/{number}")
         docs = spark.read.parquet(f"{tmp_path}/{number}")
     assert 0.7 * before < docs.select("doc_id").distinct().count() < before
+
+
+def test_stages_take_odd_columns_and_empty_tables(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = ["_text", "_doc", "_others", "_score", "row", "id", "n_lines", "print", "component_id", "ids"]
+    crowded = docs.withColumns({name: F.lit(name) for name in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, crowded, folder)
+        assert result.columns == crowded.columns
+        assert [tuple(r) for r in result.select(names).distinct().collect()] == [tuple(names)], name
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, crowded.limit(0), folder).count() == 0
+    assert corpus_pipeline.pack_sequences(spark, crowded, folder).count() >= docs.count()

@@ -4,15 +4,17 @@ Lines are compared by key: the line without ASCII white space at its ends, A-Z i
 Keys of at least `min_chars` code points found in two documents or more keep their lines only in
 the smallest doc_id. Only 128-bit hashes of keys are shuffled, never text. They are partitioned
 by ranges of the hash, sorted by document and position, and one pass over each run sees the first
-occurrence before all others. Hashes are uniform, so equal ranges hold about as many lines. The outcome is one keep bitmap per document, of which only the 64-line words
-that drop something are stored.
+occurrence before all others. Hashes are uniform, so equal ranges hold about as many lines. The
+outcome is one keep bitmap per document, of which only the 64-line words that drop something are
+stored.
 
 A key that very many documents share is divided by document over `SPREAD` tasks, each with its
 own first occurrence; the smallest of these then decides. A sample of documents names the keys
 to divide. It only affects how evenly the work is spread, not the result.
 
 Null text counts as one empty line. A null doc_id comes after all others. Rows that repeat a
-doc_id are told apart by their text and count as one document. Other columns stay as they are.
+doc_id are told apart by their text and count as one document. Other columns stay as they are,
+whatever their names; n_lines and n_dropped are replaced.
 """
 
 from __future__ import annotations
@@ -41,12 +43,16 @@ def line_key(line: Column) -> Column:
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """_doc orders documents; _version tells rows with one doc_id but different texts apart."""
-    return docs.withColumns({
-        "_text": F.coalesce("text", F.lit("")),
-        "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)),
-        "_version": F.xxhash64("text"),
-    })
+    """_doc orders documents; _version tells rows with one doc_id but different texts apart.
+
+    _others holds all columns but the text.
+    """
+    return docs.select(
+        F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"),
+        F.coalesce("text", F.lit("")).alias("_text"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("_doc"),
+        F.xxhash64("text").alias("_version"),
+    )
 
 
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -105,14 +111,12 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     )
     text = F.when(F.col("_keep").isNull(), F.col("_text")).otherwise(F.array_join(kept_lines, "\n"))
     bitmaps = keep_bitmaps(docs, min_chars).withColumnsRenamed({"keep": "_keep", "n_dropped": "_dropped"})
-    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return (
-        _identified(docs)
-        .join(bitmaps, ["_doc", "_version"], "left")
-        .withColumns({
-            "text": text,
-            "n_lines": F.size(F.split("_text", "\n")).cast("long"),
-            "n_dropped": F.coalesce("_dropped", F.lit(0)).cast("long"),
-        })
-        .select(*columns, "n_lines", "n_dropped")
+    columns = [
+        text.alias(c) if c == "text" else F.col("_others")[c].alias(c)
+        for c in docs.columns if c not in ("n_lines", "n_dropped")
+    ]
+    return _identified(docs).join(bitmaps, ["_doc", "_version"], "left").select(
+        *columns,
+        F.size(F.split("_text", "\n")).cast("long").alias("n_lines"),
+        F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped"),
     )

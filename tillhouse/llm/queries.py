@@ -34,6 +34,16 @@ def _sha256(text: str) -> F.Column:
     return F.sha2(F.encode(text, "UTF-8"), 256)
 
 
+def _category(name: str) -> F.Column:
+    """A text column as a number to split by; null for null."""
+    return F.when(F.col(name).isNotNull(), F.crc32(F.encode(name, "UTF-8")))
+
+
+def _listed(spans: F.Column | str) -> F.Column:
+    """Spans as kind:start:end, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
 def conversation_digests(messages: DataFrame) -> DataFrame:
     """One row per conversation: counts and digests of what its formatted text reads back as."""
     formatted = format_branches(messages).withColumns({
@@ -88,8 +98,9 @@ def metadata_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
     ).checkpoint()
-    category = lambda name: F.when(F.col(name).isNotNull(), F.crc32(F.encode(name, "UTF-8")))
-    dimensions = {"doc_id": F.col("doc_id"), "size": F.col("size"), "source": category("source"), "lang": category("lang")}
+    dimensions = {
+        "doc_id": F.col("doc_id"), "size": F.col("size"), "source": _category("source"), "lang": _category("lang")
+    }
     sharded = shard_by_metadata(rows, dimensions, "doc_id", shards).select("doc_id", "size", "text_crc32", "shard")
     return number_within(sharded, "shard", ["doc_id", "text_crc32"], "slot").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
@@ -100,14 +111,13 @@ def metadata_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, the spans, and a digest of the unchecked kinds."""
     found = _read(spark, tables_dir, "documents").select("doc_id", secrets(F.col("text")).alias("found"))
-    of = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
-    listed = lambda spans: F.array_join(
-        F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
-    )
+    counts = [
+        F.size(F.filter("found", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+        for kind in ("assign", "access", "hex")
+    ]
     base = F.filter("found", lambda s: s.kind != "checked")
     return found.select(
-        "doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
-        F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"),
+        "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed("found").alias("spans")
     )
 
 

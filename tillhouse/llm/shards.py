@@ -117,12 +117,17 @@ def _split_level(rows: DataFrame, level: dict[int, int], dimensions: list[str],
 def shard_by_metadata(rows: DataFrame, dimensions: dict[str, Column], key: str, shards: int) -> DataFrame:
     """Add `shard` (0 to shards - 1) to rows that have `size` in bytes and a `key` column.
 
+    Other columns stay as they are, whatever their names; an earlier `shard` is replaced.
+
     Read `rows` from a checkpoint or a table: they are passed over several times for each level.
     For shards of a target size, ask for the total size divided by it.
     """
     named = {f"_d{i}": F.coalesce(c.cast("long"), F.lit(-1)) for i, c in enumerate(dimensions.values())}
     tie = F.shiftrightunsigned(F.xxhash64(key, F.lit("tie")), 2)
-    ready = rows.withColumns({**named, "_tie": tie, "_node": F.lit(0)})
+    kept = F.struct(*[c for c in rows.columns if c != "shard"]).alias("_row")
+    ready = rows.select(
+        kept, "size", *[c.alias(name) for name, c in named.items()], tie.alias("_tie"), F.lit(0).alias("_node")
+    )
     level = {0: shards}
     whole: dict[str, int] = {}
     while max(level.values()) > 1:
@@ -130,4 +135,4 @@ def shard_by_metadata(rows: DataFrame, dimensions: dict[str, Column], key: str,
         moved = F.coalesce(*[F.when(n.goes_right(), F.lit(n.middle)) for n in nodes], F.col("_node"))
         ready = ready.withColumn("_node", moved).checkpoint()
         level = {f: n for first, k in level.items() for f, n in ((first, max(k // 2, 1)), (first + k // 2, k - k // 2))}
-    return ready.withColumnRenamed("_node", "shard").select(*rows.columns, "shard")
+    return ready.select("_row.*", F.col("_node").alias("shard"))
