@@ -39,6 +39,11 @@ def _category(name: str) -> F.Column:
     return F.when(F.col(name).isNotNull(), F.crc32(F.encode(name, "UTF-8")))
 
 
+def _count(kind: str) -> F.Column:
+    """How many of the spans `found` are of a kind."""
+    return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long")
+
+
 def _listed(spans: F.Column | str) -> F.Column:
     """Spans as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
@@ -111,10 +116,7 @@ def metadata_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> D
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, the spans, and a digest of the unchecked kinds."""
     found = _read(spark, tables_dir, "documents").select("doc_id", secrets(F.col("text")).alias("found"))
-    counts = [
-        F.size(F.filter("found", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
-        for kind in ("assign", "access", "hex")
-    ]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     base = F.filter("found", lambda s: s.kind != "checked")
     return found.select(
         "doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed("found").alias("spans")
