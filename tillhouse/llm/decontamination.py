@@ -1,7 +1,7 @@
 """Finding passages of a benchmark inside documents.
 
 Each benchmark item is compared with the windows of a document that have as many words as the
-item. Window and item are reduced to SimHash fingerprints of their five-word shingles. These are
+item. A document shorter than the item is compared whole, as one window. Window and item are reduced to SimHash fingerprints of their five-word shingles. These are
 cut into `RADIUS` + 1 blocks, and fingerprints within the radius agree on one block at least, so
 an index by block finds all of them. Candidates are then verified by the exact similarity of
 their shingles, weighted by how often they occur (the sum of the lesser weights over that of the
@@ -108,18 +108,17 @@ class BenchmarkIndex:
         known = np.zeros(len(shingles) + 1, np.int64)
         known[maybe + 1] = 1
         known = known.cumsum()
-        least = 2 * self.similarity / (1 + self.similarity)
         for size, (ids, members, index) in self.sizes.items():
-            if size > len(shingles):
-                continue
-            starts = np.flatnonzero(known[size:] - known[:-size] >= least * size - 1e-9)
+            length = min(size, len(shingles))
+            least = self.similarity * (length + size) / (1 + self.similarity)
+            starts = np.flatnonzero(known[length:] - known[:-length] >= least - 1e-9)
             for low in range(0, len(starts), _WINDOWS):
                 some = starts[low : low + _WINDOWS]
-                for at, i in zip(*index.near(self._fingerprints(shingles, some, size))):
+                for at, i in zip(*index.near(self._fingerprints(shingles, some, length))):
                     start = int(some[at])
-                    likeness = weighted_similarity(shingles[start : start + size], members[i])
+                    likeness = weighted_similarity(shingles[start : start + length], members[i])
                     if likeness >= self.similarity and likeness > found.get(ids[i], (0.0,))[0]:
-                        found[ids[i]] = (likeness, start, size)
+                        found[ids[i]] = (likeness, start, length)
         return found
 
     @staticmethod
@@ -150,9 +149,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 rows = [
-                    (doc_id, item_id, likeness, start, size + SHINGLE_WORDS - 1)
+                    (doc_id, item_id, likeness, start, length + SHINGLE_WORDS - 1)
                     for doc_id, text in frame.itertuples(index=False)
-                    for item_id, (likeness, start, size) in index.value.find(text).items()
+                    for item_id, (likeness, start, length) in index.value.find(text).items()
                 ]
                 out = pd.DataFrame(rows, columns=["doc_id", "item_id", "similarity", "start_word", "n_words"])
                 yield out.astype({"doc_id": "Int64", "item_id": "Int64"})
