@@ -1,12 +1,14 @@
 """Finding passages of a benchmark inside documents.
 
 Each benchmark item is compared with the windows of a document that have as many words as the
-item. A document shorter than the item is compared whole, as one window. Window and item are reduced to SimHash fingerprints of their five-word shingles. These are
-cut into `RADIUS` + 1 blocks, and fingerprints within the radius agree on one block at least, so
-an index by block finds all of them. Candidates are then verified by the exact similarity of
-their shingles, weighted by how often they occur (the sum of the lesser weights over that of the
-greater). Windows in which too few shingles occur anywhere in the benchmark to reach the
-similarity are passed over before they are fingerprinted, which loses none.
+item. A document shorter than the item is compared whole, as one window. They match by the exact
+similarity of their five-word shingles, weighted by how often they occur (the sum of the lesser
+weights over that of the greater).
+
+To reach the similarity, a window and an item of known sizes must share some number of shingles.
+Windows in which fewer occur in any item of that size are passed over. In the others, an item that
+is similar enough lacks so few of the window's shingles that it holds one of the rarest, so only
+the items that hold these are compared. Neither step loses a match.
 
 Words are compared in lower case and without ASCII punctuation. An item of fewer than five
 words is one shingle, and only a document that consists of just these words has it. Items and
@@ -18,6 +20,7 @@ the documents.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,24 +33,14 @@ from tillhouse.llm.words import LOWER_PLAIN, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 15
 ITEMS = 50_000
 _FILTER_BITS = 22
-_WINDOWS = 2048  # fingerprinted at a time
 
 
 def _shingles(text: str | None) -> np.ndarray:
     return shingle_hashes(word_hashes((text or "").lower(), LOWER_PLAIN), SHINGLE_WORDS)
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-
-
-def _packed(votes: np.ndarray, count: int) -> np.ndarray:
-    return np.packbits(votes * 2 > count, axis=1, bitorder="little").view(np.uint64)[:, 0]
-
-
 def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two arrays of shingles."""
     values, weights_a = np.unique(a, return_counts=True)
@@ -57,42 +50,41 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(shared / (len(a) + len(b) - shared))
 
 
-class HammingIndex:
-    """Finds all fingerprints within a radius, by tables of the fingerprints with each block value."""
+class ItemsOfSize:
+    """Benchmark items with the same number of shingles, and which of them hold each shingle."""
+
+    def __init__(self, members: list[tuple[int, np.ndarray]]):
+        self.ids = [i for i, _ in members]
+        self.shingles = [s for _, s in members]
+        distinct = [np.unique(s) for s in self.shingles]
+        held = np.concatenate(distinct)
+        order = np.argsort(held, kind="stable")
+        self.holders = np.repeat(np.arange(len(members), dtype=np.int32), [len(s) for s in distinct])[order]
+        self.values, first = np.unique(held[order], return_index=True)
+        self.edges = np.append(first, len(held))
 
-    def __init__(self, prints: np.ndarray, radius: int):
-        self.prints, self.radius = prints, radius
-        edges = np.linspace(0, 64, radius + 2).astype(int)
-        self.blocks = [(np.uint64(a), np.uint64(2 ** (b - a) - 1)) for a, b in zip(edges, edges[1:])]
-        self.tables = []
-        for shift, mask in self.blocks:
-            values = prints >> shift & mask
-            self.tables.append(np.arange(int(mask) + 1, dtype=np.uint64)[:, None] == values)
+    def places(self, shingles: np.ndarray) -> np.ndarray:
+        """Where each shingle stands in `values`; -1 for those that no item holds."""
+        place = np.minimum(np.searchsorted(self.values, shingles), len(self.values) - 1)
+        return np.where(self.values[place] == shingles, place, -1)
 
-    def near(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(query, print) index pairs."""
-        candidates = np.zeros((len(queries), len(self.prints)), bool)
-        for (shift, mask), table in zip(self.blocks, self.tables):
-            candidates |= table[(queries >> shift & mask).astype(np.int64)]
-        query, item = np.nonzero(candidates)
-        near = np.bitwise_count(queries[query] ^ self.prints[item]) <= self.radius
-        return query[near], item[near]
+    def holding_rarest(self, places: np.ndarray, count: int) -> np.ndarray:
+        """Items that hold one of the `count` shingles that the fewest items hold."""
+        rarest = places[np.argsort(self.edges[places + 1] - self.edges[places], kind="stable")[:count]]
+        return np.unique(np.concatenate([self.holders[self.edges[p] : self.edges[p + 1]] for p in rarest]))
 
 
 class BenchmarkIndex:
-    """Shingles and fingerprints of benchmark items, by their number of shingles."""
+    """Benchmark items by their number of shingles."""
 
     def __init__(self, items: list[tuple[int, str | None]], similarity: float):
         self.similarity = similarity
-        self.sizes: dict[int, tuple[list[int], list[np.ndarray], HammingIndex]] = {}
         by_size = defaultdict(list)
         for item_id, text in items:
             if len(shingles := _shingles(text)):
                 by_size[len(shingles)].append((item_id, shingles))
-        for size, members in by_size.items():
-            prints = np.concatenate([_packed(_bits(s).sum(axis=0, dtype=np.int64)[None], size) for _, s in members])
-            self.sizes[size] = [i for i, _ in members], [s for _, s in members], HammingIndex(prints, RADIUS)
-        self.known = np.unique(np.concatenate([s for m in by_size.values() for _, s in m] or [np.zeros(0, np.uint64)]))
+        self.sizes = {size: ItemsOfSize(members) for size, members in by_size.items()}
+        self.known = np.unique(np.concatenate([g.values for g in self.sizes.values()] or [np.zeros(0, np.uint64)]))
         self.filter = np.zeros(2**_FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
 
@@ -103,31 +95,27 @@ class BenchmarkIndex:
         maybe = np.flatnonzero(self.filter[shingles >> np.uint64(64 - _FILTER_BITS)])
         place = np.minimum(np.searchsorted(self.known, shingles[maybe]), len(self.known) - 1)
         maybe = maybe[self.known[place] == shingles[maybe]]
-        if not len(maybe):
-            return found
-        known = np.zeros(len(shingles) + 1, np.int64)
-        known[maybe + 1] = 1
-        known = known.cumsum()
-        for size, (ids, members, index) in self.sizes.items():
+        for size, items in self.sizes.items():
             length = min(size, len(shingles))
-            least = self.similarity * (length + size) / (1 + self.similarity)
-            starts = np.flatnonzero(known[length:] - known[:-length] >= least - 1e-9)
-            for low in range(0, len(starts), _WINDOWS):
-                some = starts[low : low + _WINDOWS]
-                for at, i in zip(*index.near(self._fingerprints(shingles, some, length))):
-                    start = int(some[at])
-                    likeness = weighted_similarity(shingles[start : start + length], members[i])
-                    if likeness >= self.similarity and likeness > found.get(ids[i], (0.0,))[0]:
-                        found[ids[i]] = (likeness, start, length)
+            least = math.ceil(self.similarity * (length + size) / (1 + self.similarity) - 1e-9)
+            if len(maybe) < least:
+                continue
+            places = items.places(shingles[maybe])
+            at, places = maybe[places >= 0], places[places >= 0]
+            if len(at) < least:
+                continue
+            known = np.zeros(len(shingles) + 1, np.int64)
+            known[at + 1] = 1
+            known = known.cumsum()
+            for start in np.flatnonzero(known[length:] - known[:-length] >= least).tolist():
+                inside = places[known[start] : known[start + length]]
+                window = shingles[start : start + length]
+                for i in items.holding_rarest(inside, len(inside) - least + 1).tolist():
+                    likeness = weighted_similarity(window, items.shingles[i])
+                    if likeness >= self.similarity and likeness > found.get(items.ids[i], (0.0,))[0]:
+                        found[items.ids[i]] = (likeness, start, length)
         return found
 
-    @staticmethod
-    def _fingerprints(shingles: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-        votes = np.zeros((len(starts), 64), np.int64)
-        for i in range(size):
-            votes += _bits(shingles[starts + i])
-        return _packed(votes, size)
-
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity, start_word, n_words) for each item that a document holds.
