@@ -4,8 +4,9 @@ Each stage takes what the one before it kept, as written to a table, and applies
 documents of low quality go, repeated lines go, one document of each group of near duplicates
 stays, documents that hold benchmark passages go, and the rest is packed into sequences.
 
-A document without doc_id is known by its text instead. Null texts count as empty; an empty table
-gives an empty result. Columns besides those of documents stay, whatever their names.
+Near duplicates and benchmark passages are decided row by row, also where a doc_id is null or
+repeated; a null one comes after all others. Null texts count as empty; an empty table gives an
+empty result. Columns besides those of documents stay, whatever their names.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decontamination import find_passages
+from tillhouse.llm.decontamination import drop_documents_with_passages
 from tillhouse.llm.lines import drop_repeated_lines
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.quality import ACCEPTED, fit_quality, quality_score
 from tillhouse.llm.queries import pack_documents
 from tillhouse.session import scratch_path
 
+_LAST = 2**63 - 1  # orders a null doc_id after all others
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones."""
@@ -35,26 +38,20 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return kept.select(*[changed[c].alias(c) if c in changed else F.col("others")[c].alias(c) for c in docs.columns])
 
 
-def _identified(docs: DataFrame) -> DataFrame:
-    """(row, id): each document whole, with an id that is never null."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return docs.select(F.struct(*docs.columns).alias("row"), key.alias("id"))
-
-
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest doc_id in each group of near duplicates, and those in none."""
-    known = _identified(docs)
-    groups = near_duplicate_groups(known.select(F.col("id").alias("doc_id"), "row.text"), shingle_words=3, radius=2)
-    copies = groups.where("doc_id > component_id").select(F.col("doc_id").alias("id")).distinct()
-    return known.join(copies, "id", "left_anti").select("row.*")
+    """One document of each group of near duplicates, the first of smallest doc_id, and those in none."""
+    path = scratch_path(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    place = F.struct(F.coalesce(F.col("row.doc_id").cast("long"), F.lit(_LAST)).alias("id"), "key")
+    groups = near_duplicate_groups(rows.select(place.alias("doc_id"), "row.text"), shingle_words=3, radius=2)
+    copies = groups.where("doc_id > component_id").select("doc_id.key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    known = _identified(docs)
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = find_passages(known.select(F.col("id").alias("doc_id"), "row.text"), benchmark)
-    return known.join(found.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti").select("row.*")
+    return drop_documents_with_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

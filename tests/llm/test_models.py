@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.llm.test_documents import prose
 from tillhouse.llm import queries
 from tillhouse.llm.language import detect_language, fit_languages
 from tillhouse.llm.quality import QualityModel, fit_quality, quality_score
@@ -58,6 +59,23 @@ def test_stages_keep_the_columns_of_documents(spark, data_dir, tmp_path):
     assert 0.7 * before < docs.select("doc_id").distinct().count() < before
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    a, b, c = (prose(i, 80) for i in range(3))
+    rows = [(3, c), (1, a), (None, b), (1, a), (2, a), (None, a), (None, b), (3, a), (4, c), (4, prose(3, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, c), (None, b), (4, prose(3, 80))], key=str)
+
+
+def test_clean_rows_stay_though_a_contaminated_one_has_their_doc_id(spark, tmp_path):
+    item, clean = prose(4, 50), prose(5, 50)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, clean), (1, item), (None, clean), (None, item), (2, None), (2, item)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, clean), (None, clean), (2, None)], key=str)
+
+
 def test_stages_take_odd_columns_and_empty_tables(spark, data_dir):
     folder = f"{data_dir}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -26,7 +26,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.words import LOWER_PLAIN, shingle_hashes, word_hashes
@@ -88,7 +89,7 @@ class BenchmarkIndex:
         self.filter = np.zeros(2**_FILTER_BITS, bool)
         self.filter[self.known >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def find(self, text: str) -> dict[int, tuple[float, int, int]]:
+    def find(self, text: str | None) -> dict[int, tuple[float, int, int]]:
         """Best (similarity, first word, shingles) of each item that the text holds."""
         shingles = _shingles(text)
         found: dict[int, tuple[float, int, int]] = {}
@@ -117,22 +118,41 @@ class BenchmarkIndex:
         return found
 
 
+def _indexes(benchmark: DataFrame, similarity: float) -> list[Broadcast]:
+    """The benchmark in blocks, each as a BenchmarkIndex that tasks can read."""
+    numbered = benchmark.select("item_id", "text").where("text is not null").distinct()
+    blocks = max(-(-numbered.count() // ITEMS), 1)
+    indexes = []
+    for block in range(blocks):
+        # Hash blocks differ in size by chance only, so each stays near ITEMS.
+        part = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = BenchmarkIndex([(r.item_id, r.text) for r in part.collect()], similarity)
+        indexes.append(benchmark.sparkSession.sparkContext.broadcast(index))
+    return indexes
+
+
+def _holds_none(text: Column, index: Broadcast) -> Column:
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not index.value.find(t) for t in texts], dtype=bool)
+
+    return F.pandas_udf(clean, "boolean")(text)
+
+
+def drop_documents_with_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The rows whose own text holds no item, with all their columns."""
+    for index in _indexes(benchmark, similarity):
+        docs = docs.where(_holds_none(F.col("text"), index))
+    return docs
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, item_id, similarity, start_word, n_words) for each item that a document holds.
 
     One row for the most similar window of each document row and item. Clean documents have none.
     """
-    spark = docs.sparkSession
-    numbered = benchmark.select("item_id", "text").where("text is not null").distinct()
-    blocks = -(-numbered.count() // ITEMS)
     schema = "doc_id long, item_id long, similarity double, start_word long, n_words long"
     found = None
-    for block in range(max(blocks, 1)):
-        # Hash blocks differ in size by chance only, so each stays near ITEMS.
-        part = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(blocks, 1))) == block)
-        index = spark.sparkContext.broadcast(
-            BenchmarkIndex([(r.item_id, r.text) for r in part.collect()], similarity)
-        )
+    for index in _indexes(benchmark, similarity):
 
         def search(frames: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
             for frame in frames:

@@ -224,7 +224,7 @@ def print_links(prints: DataFrame, radius: int, limit: int = BUCKET) -> DataFram
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, radius: int, limit: int = BUCKET) -> DataFrame:
     """(doc_id, print, component_id): the smallest doc_id reachable over links of `radius` bits.
 
-    One row for each input row. A null doc_id takes part, but a group of only such has a null
+    One row for each input row. doc_id can be of any type that has an order. A null doc_id takes part, but a group of only such has a null
     component_id. Texts without words have fingerprint 0 and link like any other.
     """
     rows = docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("print")).checkpoint()
