@@ -72,6 +72,15 @@ def test_shards_are_near_equal_in_bytes_despite_ties(spark):
     assert shard_by_metadata(frame.limit(2).checkpoint(), dimensions, "doc_id", 7).count() == 2
 
 
+def test_rows_without_or_with_one_key_are_divided_as_well(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, 100) for i in range(3000)]
+    frame = spark.createDataFrame(rows, "doc_id long, size long").checkpoint()
+    sharded = shard_by_metadata(frame, {"doc_id": F.col("doc_id")}, "doc_id", 8)
+    sizes = [r.b for r in sharded.groupBy("shard").agg(F.sum("size").alias("b")).collect()]
+    assert sum(sizes) == 300_000 and len(sizes) == 8
+    assert max(sizes) - min(sizes) < 0.05 * sum(sizes) / 8
+
+
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 
 

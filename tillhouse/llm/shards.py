@@ -4,7 +4,8 @@ A node of the tree is split along its widest dimension, relative to the whole ta
 the weighted median: the point below which lies the left child's part of the bytes. The median is
 found by counting bytes in bins, then in finer bins inside the one where it falls, for all nodes
 of a level at once. The driver sees one count for each node and bin, whatever the table's size.
-Equal values are told apart by a hash, so a value that very many rows share can be split as well.
+Equal values are told apart by a hash of the key and, where that is null or repeated, by one of the
+row's number, so a value that very many rows share can be split as well.
 
 Nulls in a dimension sort below all values. Empty tables give no rows, and some shards stay empty
 if there are fewer rows than shards.
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BINS = 4096
-_TIES = 2**62
+_TIES = 2**62  # the upper 31 bits come from the key, the lower ones from the row's number
 
 
 @dataclass
@@ -123,11 +124,13 @@ def shard_by_metadata(rows: DataFrame, dimensions: dict[str, Column], key: str,
     For shards of a target size, ask for the total size divided by it.
     """
     named = {f"_d{i}": F.coalesce(c.cast("long"), F.lit(-1)) for i, c in enumerate(dimensions.values())}
-    tie = F.shiftrightunsigned(F.xxhash64(key, F.lit("tie")), 2)
+    of_key = F.shiftrightunsigned(F.xxhash64(key, F.lit("tie")), 33)
+    of_row = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 33)
+    tie = F.shiftleft(of_key, 31).bitwiseOR(of_row)
     kept = F.struct(*[c for c in rows.columns if c != "shard"]).alias("_row")
     ready = rows.select(
         kept, "size", *[c.alias(name) for name, c in named.items()], tie.alias("_tie"), F.lit(0).alias("_node")
-    )
+    ).checkpoint()  # row numbers must not change between passes
     level = {0: shards}
     whole: dict[str, int] = {}
     while max(level.values()) > 1:
