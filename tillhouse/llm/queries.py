@@ -14,7 +14,9 @@ from tillhouse.llm.lines import drop_repeated_lines
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.numbering import number_within
 from tillhouse.llm.packing import pack, token_pieces
+from tillhouse.llm.passages import drop_repeated_passages
 from tillhouse.llm.quality import ACCEPTED, fit_quality, quality_score
+from tillhouse.llm.search import rank_documents
 from tillhouse.llm.secret_scan import secrets
 from tillhouse.llm.shards import shard_by_metadata
 
@@ -144,3 +146,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", _held_out().alias("held_out"), quality_score(F.col("text"), model).alias("score")).select(
         "*", (F.col("score") >= ACCEPTED).cast("int").alias("predicted")
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many words it has and loses as repeats, and a digest of the text that stays."""
+    kept = drop_repeated_passages(_read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the terms that they share."""
+    return rank_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))

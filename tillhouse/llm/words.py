@@ -21,7 +21,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def words(text: str, table: bytes = LOWER) -> list[bytes]:
+def words(text: str, table: bytes | None = LOWER) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(table).split()
 
 
@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: str, table: bytes = LOWER) -> np.ndarray:
+def word_hashes(text: str, table: bytes | None = LOWER) -> np.ndarray:
     found = words(text, table)
     return np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
 
