@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import rank_within
 
+ROUNDS = 8  # of pointer jumping between two checkpoints
 BLOCK = 100_000  # arcs whose running sums one task computes
 BUSY_PARENTS = 100_000  # parents with so many children that they are sent to these, at most
 LISTED = 50_000  # conversation ids written as one text before they meet the others of their node
@@ -99,17 +100,31 @@ def _tour(nodes: DataFrame, linked: DataFrame) -> DataFrame:
 def steps_to_end(links: DataFrame) -> DataFrame:
     """(arc, steps): how many links lead from each element of a list (arc, next) to its last one.
 
-    Every element learns where its next one leads, so the distance covered doubles each round.
+    Every element knows the ones a step before and after it. In each round it tells them of each
+    other, so the step doubles. A round is one shuffle, in which no element gets more than three
+    rows, and the number of rounds is known from the start.
     """
-    state = links.withColumn("steps", F.when(F.col("next").isNull(), 0).otherwise(1).cast("long")).checkpoint()
-    while not state.where("next is not null").isEmpty():
-        ahead = state.select(F.col("arc").alias("next"), F.col("next").alias("beyond"), F.col("steps").alias("more"))
-        state = (
-            state.where("next is not null").join(ahead, "next")
-            .select("arc", F.col("beyond").alias("next"), (F.col("steps") + F.col("more")).alias("steps"))
-            .union(state.where("next is null"))
-            .checkpoint()
+    none = F.lit(None).cast("long")
+
+    def told(messages: list[F.Column], rows: DataFrame) -> DataFrame:
+        return rows.select(F.inline(F.array(*messages))).where("arc is not null").groupBy("arc").agg(
+            *[F.max(c).alias(c) for c in ("prev", "next", "steps")]
         )
+
+    def message(to: str, prev=none, next=none, steps=none) -> F.Column:
+        return F.struct(F.col(to).alias("arc"), prev.alias("prev"), next.alias("next"), steps.alias("steps"))
+
+    first_steps = F.when(F.col("next").isNull(), 0).otherwise(1).cast("long")
+    state = told([message("arc", next=F.col("next"), steps=first_steps), message("next", prev=F.col("arc"))], links)
+    ended = F.when(F.col("next").isNull(), F.col("arc"))
+    for number in range(max(links.count() - 1, 0).bit_length()):
+        if number % ROUNDS == ROUNDS - 1:
+            state = state.checkpoint()
+        covered = F.col("steps") + 2**number
+        state = told([
+            message("prev", next=F.col("next"), steps=covered), message("next", prev=F.col("prev")),
+            message("ended", steps=F.col("steps")),
+        ], state.withColumn("ended", ended))
     return state.select("arc", "steps")
 
 
