@@ -1,33 +1,46 @@
 """Amounts, quantities and times on values that are easy to get wrong."""
 
 import datetime as dt
-from decimal import ROUND_HALF_UP, Decimal
+import random
+from decimal import ROUND_HALF_UP, Context, Decimal
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import basket_total, clamp_decimal, clamp_int, fit_price, price_fits, round_money
+from tillhouse.functions.numbers import (
+    basket_total,
+    clamp_decimal,
+    clamp_int,
+    exact_total,
+    fit_money,
+    fit_price,
+    price_fits,
+    round_money,
+    shortest_decimal,
+)
 from tillhouse.functions.times import file_time
 from tillhouse.operators.identity import connected_codes
 from tillhouse.plans.analytics import _avg_money
 
+WIDE = Context(prec=400)
 PRICES = [None, 0.0, 4.995, 4.99499999999999, -4.995, 0.0049999999999999996, 0.005, 1e-7, 999999.994, 999999.995, 1e30, -1e30]
 
 
 def cents(x: float) -> Decimal:
-    return Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    return Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP, context=WIDE)
 
 
 def test_prices_are_rounded_once_from_their_text(spark):
     rows = spark.createDataFrame([(p,) for p in PRICES], "p double").select(
-        "p", round_money(F.col("p")).alias("r"), price_fits(F.col("p")).alias("ok"), fit_price(F.col("p")).alias("fit")
+        "p", round_money(F.col("p")).alias("r"), price_fits(F.col("p")).alias("ok"), fit_price(F.col("p")).alias("fit"),
+        fit_money(F.col("p"), "9999.99", "decimal(6,2)").alias("held"),
     ).collect()
     for r in rows:
-        fits = r.p is None or abs(cents(r.p)) < 1_000_000 if r.p is None or abs(r.p) < 1e17 else False
-        assert r.ok is fits
-        if r.p is not None and abs(r.p) < 1e17:
-            assert r.r == cents(r.p)
-        assert r.fit == (cents(r.p) if fits and r.p is not None else None)
+        exact = None if r.p is None else cents(r.p)
+        assert r.ok is (r.p is None or abs(exact) < 1_000_000)
+        assert (r.r, r.fit) == (exact, exact if r.ok else None)
+        assert r.held == (None if r.p is None else max(min(exact, Decimal("9999.99")), Decimal("-9999.99")))
 
 
 def test_clamping_keeps_nulls(spark):
@@ -42,15 +55,25 @@ def test_basket_totals_are_exact_before_rounding(spark):
     baskets = [
         [], [(4.99499999999999, 1)], [(0.333333333333333, 3), (1.115, 1)], [(1.005, 5_000_000_000)], [(2.5, None)],
         [(19.9949999, 1000), (-0.0000001, 3)], [(2.7849999999999997, 1), (16.15, 5)], [(0.28499999999999998, 1), (1e16, 3)],
+        [(0.00000049, 300_000_000_000)], [(1.2345678, 100_000_000_000)], [(1e20, 7), (-0.995, 1)], [(-5.0, 1), (0.995, 1)],
+        [(0.12345678901234567, 2**63 - 1), (-0.5, 2**62)], [(123456789.12345678, -(2**63)), (0.0049999999999999996, 1)],
     ]
+    pick = random.Random(5)
+    baskets += [[(float(f"{pick.uniform(-1, 1) * 10 ** pick.randint(-3, 20):.12g}"), pick.randint(-(2**63), 2**63 - 1) >> pick.randint(0, 60))
+                 for _ in range(4)] for _ in range(200)]
     rows = spark.createDataFrame([(b,) for b in baskets], "l array<struct<unit_price: double, quantity: bigint>>")
     found = [r[0] for r in rows.select(basket_total(F.col("l"))).collect()]
+    lines = rows.select(F.monotonically_increasing_id().alias("n"), F.inline("l")).where("abs(unit_price) < 1e16 and quantity is not null")
+    summed = lines.groupBy("n").agg(
+        exact_total(shortest_decimal(F.col("unit_price")), F.col("quantity")), basket_total(F.collect_list(F.struct("unit_price", "quantity")))
+    ).collect()
+    assert len(summed) > 100 and all(r[1] == r[2] for r in summed)
     for basket, total in zip(baskets, found):
         if any(q is None for _, q in basket):
             assert total is None
         else:
-            exact = sum((Decimal(repr(p)) * q for p, q in basket), Decimal(0))
-            assert total == exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+            exact = reduce(WIDE.add, (WIDE.multiply(Decimal(repr(p)), q) for p, q in basket), Decimal(0))
+            assert total == (exact.quantize(Decimal("0.01"), ROUND_HALF_UP, context=WIDE) if abs(exact) < 10**35 else None)
 
 
 def test_averages_are_rounded_once(spark):

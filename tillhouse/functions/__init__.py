@@ -19,6 +19,7 @@ from tillhouse.functions.numbers import (
     price_fits,
     clamp_int,
     clamp_decimal,
+    fit_money,
     basket_total,
     exact_total,
     sales_tax,
@@ -29,7 +30,7 @@ __all__ = [
     "collated", "strip_ws", "norm_code",
     "name_tokens", "first_name", "last_name",
     "TIMESTAMP_PATTERN", "timestamp_valid", "parse_timestamp", "conform_datetime", "file_time",
-    "shortest_decimal", "round_money", "fit_price", "price_fits", "clamp_int", "clamp_decimal",
+    "shortest_decimal", "round_money", "fit_price", "price_fits", "clamp_int", "clamp_decimal", "fit_money",
     "basket_total", "exact_total", "sales_tax",
     "conform_enum", "enum_member",
 ]

@@ -87,13 +87,15 @@ def upsert_dimension(
     code_col: str,
     attr_cols: Sequence[str],
     seq_cols: Sequence[str],
+    start: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Type-1 upsert keyed on a collated code; returns (whole table, inserted rows).
 
     Per code present in the batch, the attributes of its last arrival replace the stored ones
     whole (a null overwrites). A stored code keeps its id and spelling; a new code gets one
     row spelled as its first arrival. Each staged row with a null code inserts its own row.
-    Other stored rows are unchanged. New ids follow the largest stored id in arrival order.
+    Other stored rows are unchanged. New ids follow `start`, by default the largest stored id, in
+    arrival order.
 
     The per-code pick is a max/min over structs led by the arrival columns; Spark computes it
     partially before the shuffle, so a hot code costs one row per input partition.
@@ -119,7 +121,7 @@ def upsert_dimension(
         *[F.col(f"_last.a.{a}").alias(a) for a in attr_cols],
     )
     null_coded = staged.where(code.isNull()).select(*seq_cols, code_col, *attr_cols)
-    start = max_id(stored, id_col)
+    start = max_id(stored, id_col) if start is None else start
     new_rows = assign_ids(fresh.unionByName(null_coded), seq_cols, start, id_col).select(*cols)
     stored_null = stored.where(code.isNull()).select(*cols)
     return kept.unionByName(stored_null).unionByName(new_rows), new_rows

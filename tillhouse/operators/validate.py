@@ -43,7 +43,9 @@ def fatal_checks() -> list[tuple[str, Column]]:
          | _longer(F.col("customer.customer_code"), S.CODE_LENGTH)
          | _any_item(lambda x: _longer(x["product_code"], S.CODE_LENGTH))),
         ("long_location", _longer(F.col("store.location"), S.LOCATION_LENGTH)),
-        ("long_name", _longer(first_name(full), S.NAME_LENGTH) | _longer(last_name(full), S.NAME_LENGTH)),
+        ("long_name",  # only a long full name has a long part
+         _longer(full, S.NAME_LENGTH)
+         & (_longer(first_name(full), S.NAME_LENGTH) | _longer(last_name(full), S.NAME_LENGTH))),
         ("long_email", _longer(F.col("customer.personal_info.email"), S.EMAIL_LENGTH)),
         ("long_sku", _any_item(lambda x: _longer(x["sku"], S.SKU_LENGTH))),
         ("long_category", _any_item(lambda x: _longer(x["category"], S.CATEGORY_LENGTH))),

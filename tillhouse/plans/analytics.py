@@ -93,10 +93,15 @@ def customer_history(lookups: DataFrame, customers: DataFrame, transactions: Dat
     )
 
 
+def matched_transactions(lookups: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Each requested transaction, under its request_id."""
+    return _match(requests(lookups, "transaction"), transactions, "transaction_code")
+
+
 def items_for_transaction(
     lookups: DataFrame, transactions: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
-    matched = _match(requests(lookups, "transaction"), transactions.select("transaction_id", "transaction_code"), "transaction_code")
+    matched = matched_transactions(lookups, transactions.select("transaction_id", "transaction_code"))
     return (
         matched.select("request_id", "transaction_id")
         .join(items.select("item_id", "transaction_id", "product_id", "quantity"), "transaction_id")

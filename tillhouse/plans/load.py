@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from tillhouse import schema as S
 from tillhouse.functions import (
-    clamp_decimal,
     clamp_int,
     collated,
     conform_datetime,
     conform_enum,
     enum_member,
+    fit_money,
     fit_price,
-    round_money,
 )
 from tillhouse.operators.merge import insert_absent, max_id, upsert_dimension
 from tillhouse.operators.reshape import (
@@ -65,29 +64,31 @@ def batch_documents(docs: DataFrame) -> DataFrame:
     return split_batch(checked_batch(docs))[0]
 
 
-def upsert_stores(stores: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_stores(stores: DataFrame, batch: DataFrame, start: int | None = None) -> tuple[DataFrame, DataFrame]:
     staged = stage_stores(batch).withColumn("region", enum_member(F.col("region"), S.REGIONS))
     return upsert_dimension(
         stores.select(*S.STORES.fieldNames()), staged,
         id_col="store_id", code_col="store_code", attr_cols=["location", "region"], seq_cols=DOC_KEY,
+        start=start,
     )
 
 
-def upsert_customers(customers: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_customers(customers: DataFrame, batch: DataFrame, start: int | None = None) -> tuple[DataFrame, DataFrame]:
     return upsert_dimension(
         customers.select(*S.CUSTOMERS.fieldNames()), stage_customers(batch),
         id_col="customer_id", code_col="customer_code",
         attr_cols=["first_name", "last_name", "email", "loyalty_member"], seq_cols=DOC_KEY,
+        start=start,
     )
 
 
-def upsert_products(products: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_products(products: DataFrame, batch: DataFrame, start: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Per code the last distinct staged row wins, ordered by each row's first arrival."""
     staged = stage_products(batch).withColumn("price", fit_price(F.col("unit_price"))).drop("unit_price")
     return upsert_dimension(
         products.select(*S.PRODUCTS.fieldNames()), staged,
         id_col="product_id", code_col="product_code", attr_cols=["sku", "category", "price"],
-        seq_cols=ITEM_KEY,
+        seq_cols=ITEM_KEY, start=start,
     )
 
 
@@ -107,8 +108,8 @@ def conformed_headers(batch: DataFrame) -> DataFrame:
         conform_datetime(F.col("created_at")).alias("created_at"),
         "store_code", "customer_code",
         conform_enum(F.col("payment_method"), S.PAYMENT_METHODS, lenient=True).alias("payment_method"),
-        clamp_decimal(round_money(F.col("total_amount")), S.TOTAL_MAX, "decimal(10,2)").alias("total_amount"),
-        clamp_decimal(round_money(F.col("tax")), S.TAX_MAX, "decimal(6,2)").alias("tax"),
+        fit_money(F.col("total_amount"), S.TOTAL_MAX, "decimal(10,2)").alias("total_amount"),
+        fit_money(F.col("tax"), S.TAX_MAX, "decimal(6,2)").alias("tax"),
     )
 
 
@@ -118,11 +119,12 @@ def resolve_transaction_keys(headers: DataFrame, stores: DataFrame, customers: D
 
 
 def insert_new_transactions(
-    transactions: DataFrame, batch: DataFrame, stores: DataFrame, customers: DataFrame
+    transactions: DataFrame, batch: DataFrame, stores: DataFrame, customers: DataFrame, start: int | None = None
 ) -> DataFrame:
     """New header rows: first arrival per unseen collated code; null codes always insert.
 
-    Besides the table's columns they have src_file and rec_pos, which tell where they came from.
+    transactions: the stored ones, or at least those with a code of the batch; then `start` is the
+    largest stored id. Besides the table's columns they have src_file and rec_pos, which tell where they came from.
     """
     resolved = resolve_transaction_keys(conformed_headers(batch), stores, customers).withColumn(
         "_k", collated(F.col("transaction_code"))
@@ -133,7 +135,7 @@ def insert_new_transactions(
     values = [c for c in S.TRANSACTIONS.fieldNames() if c != "transaction_id"]
     new = insert_absent(
         stored_keys, resolved, id_col="transaction_id", key_cols=["_k"], value_cols=values,
-        seq_cols=DOC_KEY, start=max_id(transactions, "transaction_id"), null_key_col="transaction_code",
+        seq_cols=DOC_KEY, start=max_id(transactions, "transaction_id") if start is None else start, null_key_col="transaction_code",
     )
     return new.select(*S.TRANSACTIONS.fieldNames(), *DOC_KEY)
 
@@ -144,11 +146,12 @@ def resolve_item_keys(items: DataFrame, transactions: DataFrame, products: DataF
 
 
 def insert_new_items(
-    items: DataFrame, batch: DataFrame, transactions: DataFrame, products: DataFrame
+    items: DataFrame, batch: DataFrame, transactions: DataFrame, products: DataFrame, start: int | None = None
 ) -> DataFrame:
     """New item rows: first arrival per unseen (transaction_id, product_id); no summing.
 
-    Besides the table's columns they have src_file and rec_pos, which tell where they came from.
+    items: the stored ones, or at least those of the batch's transactions; then `start` is the
+    largest stored id. Besides the table's columns they have src_file and rec_pos, which tell where they came from.
     """
     staged = stage_transaction_items(batch).withColumn("quantity", clamp_int(F.col("quantity")))
     resolved = resolve_item_keys(staged, transactions, products)
@@ -156,6 +159,6 @@ def insert_new_items(
         items.select("transaction_id", "product_id"), resolved, id_col="item_id",
         key_cols=["transaction_id", "product_id"],
         value_cols=["transaction_id", "product_id", "quantity"], seq_cols=ITEM_KEY,
-        start=max_id(items, "item_id"),
+        start=max_id(items, "item_id") if start is None else start,
     )
     return new.select(*S.TRANSACTION_ITEMS.fieldNames(), *DOC_KEY)

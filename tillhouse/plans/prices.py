@@ -28,12 +28,12 @@ def discounts_by_category_day(batch: DataFrame, products: DataFrame) -> DataFram
     """
     first = first_per_code(batch.withColumn("sales_date", event_time().cast("date")), ["sales_date", "line_items"])
     sold = first.select("sales_date", F.inline("line_items")).where("unit_price is not null and quantity is not null")
-    paid = shortest_decimal(F.col("unit_price")).cast("decimal(27,20)")
+    paid = shortest_decimal(F.col("unit_price"))
     # Equal items are added up first, so a product that everybody buys is a few rows in the join.
     lines = sold.groupBy(collated("product_code").alias("_k"), "sales_date", paid.alias("paid")).agg(
         F.sum("quantity").alias("quantity")
     )
-    off = F.col("price").cast("decimal(27,20)") - F.col("paid")
+    off = (F.col("price").cast("decimal(37,22)") - F.col("paid").cast("decimal(37,22)")).cast("decimal(38,22)")
     return (
         lines.join(_stored_products(products), "_k", "left")
         .groupBy("category", "sales_date")

@@ -47,9 +47,10 @@ def reconcile_load_by_file(wh: Warehouse, docs: DataFrame, files: DataFrame, fol
     files: the ledger rows of the landing files that the documents came from.
     """
     stored = wh.table("transactions")
-    wh.load(docs, files=files)
+    checked = checked_batch(docs).checkpoint()
+    wh.load_checked(checked, files)
     batch = wh.last_batch()
-    fates = document_fates(checked_batch(docs), stored, wh.added_facts("transactions", batch))
+    fates = document_fates(checked, stored, wh.added_facts("transactions", batch))
     fates.where("fate != 'inserted'").select(*DOC_KEY, "transaction_code", "fate", "fatal_reason").write.parquet(folder)
     items = wh.added_facts("transaction_items", batch).groupBy("src_file").agg(F.count(F.lit(1)).alias("items_inserted"))
     zero = F.lit(0).cast("decimal(38,2)")
