@@ -11,7 +11,7 @@ from tests.compare import first_difference, spark_rows
 from tillhouse import jobs
 from tillhouse.sources import landing
 from tillhouse.streaming.landing import (
-    archive_committed_files,
+    archive_read_files,
     ingested_documents,
     run_continuous_load,
     run_landing_ingest,
@@ -141,7 +141,10 @@ def test_restarted_stream_reads_old_files_and_archives_only_what_it_read(spark,
     run()
     assert {r.transaction_code for r in ingested_documents(spark, out).collect()} == {"TXN-1", "TXN-2"}
     reused = _old_file(root, "transactions_20260102_030405_a_1.json", "TXN-3 is longer", 1)
-    assert archive_committed_files(spark, str(root), archive, out) == 0 and reused.exists()
+    assert archive_read_files(spark, str(root), archive, out, 0) == 0 and reused.exists()
+    run()
+    assert not reused.exists()
+    assert len([f for f in Path(archive).rglob("*.json") if f.name == reused.name]) <= 2
 
 
 def test_a_second_checkpoint_loads_its_own_files(spark, data_dir, tmp_path):
@@ -154,6 +157,16 @@ def test_a_second_checkpoint_loads_its_own_files(spark, data_dir, tmp_path):
     assert {r.transaction_code for r in stored.collect()} == {"TXN-NEW1", "TXN-NEW2"}
 
 
+def test_files_known_by_name_only_are_not_loaded_again(spark, data_dir):
+    warehouse = jobs.new_warehouse(spark, f"{data_dir}/odd")
+    batch = jobs.docs(spark, f"{data_dir}/odd").where("src_file is not null")
+    warehouse.load(batch, files=jobs.landed_files(batch))
+    again = batch.select(F.col("src_file").alias("path")).distinct().withColumns({
+        "size_bytes": F.lit(9).cast("long"), "modified_at": F.lit(T0).cast("timestamp_ntz"), "content": F.lit("[]"),
+    })
+    assert landing.unprocessed(again, warehouse.considered(again.select("path"))).isEmpty()
+
+
 def test_load_records_every_file_in_the_ledger(spark, data_dir):
     warehouse = jobs.new_warehouse(spark, f"{data_dir}/odd")
     batch = jobs.docs(spark, f"{data_dir}/odd")

@@ -23,7 +23,7 @@ from tillhouse.plans.nest import nest_transactions as _nest
 from tillhouse.plans.warehouse import LoadInterrupted, Warehouse
 from tillhouse.functions import collated
 from tillhouse.functions.times import file_time
-from tillhouse.session import scratch_path
+from tillhouse.session import checkpoint_root, scratch_path
 from tillhouse.sources import landing
 
 WAREHOUSE_TABLES = {n: f"wh_{n}" for n in S.TABLE_NAMES}
@@ -58,7 +58,11 @@ def new_warehouse(spark: SparkSession, tables_dir: str, name: str = "warehouse")
 
 
 def landed_files(batch: DataFrame) -> DataFrame:
-    """Ledger rows for the files that documents came from; the documents do not tell their size."""
+    """Ledger rows for the files that documents came from.
+
+    The documents do not tell a file's size. Without one, the ledger takes every version of the
+    file as loaded.
+    """
     return validate.validate_landing_batch(batch).where("src_file is not null").select(
         F.col("src_file").alias("path"), F.lit(None).cast("long").alias("size_bytes"),
         file_time(F.col("src_file")).alias("modified_at"),
@@ -182,7 +186,7 @@ def publish_tables_jdbc(spark: SparkSession, tables_dir: str, url: str | None =
         url = f"jdbc:derby:memory:{scratch_path(spark, 'publish').rsplit('/', 1)[-1].replace('-', '_')};create=true"
         props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     tables = {n: table(spark, tables_dir, wh) for n, wh in WAREHOUSE_TABLES.items()}
-    return publish_tables(spark, tables, url, props)
+    return publish_tables(spark, tables, S.SURROGATE_KEY, url, props)
 
 
 # ---- merge steps -------------------------------------------------------------------------
@@ -305,7 +309,7 @@ def stage_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the five staging tables, replacing earlier ones, and count the rows read back."""
     from tillhouse.plans.staging import write_staging
 
-    return write_staging(distinct_docs(spark, tables_dir), scratch_path(spark, "staging"))
+    return write_staging(distinct_docs(spark, tables_dir), f"{checkpoint_root(spark).rstrip('/')}/staging")
 
 
 def split_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
