@@ -142,9 +142,8 @@ def test_restarted_stream_reads_old_files_and_archives_only_what_it_read(spark,
     assert {r.transaction_code for r in ingested_documents(spark, out).collect()} == {"TXN-1", "TXN-2"}
     reused = _old_file(root, "transactions_20260102_030405_a_1.json", "TXN-3 is longer", 1)
     assert archive_read_files(spark, str(root), archive, out, 0) == 0 and reused.exists()
-    run()
-    assert not reused.exists()
-    assert len([f for f in Path(archive).rglob("*.json") if f.name == reused.name]) <= 2
+    run()  # a stream reads each path once, so the new file is never read
+    assert reused.exists() and len(list(Path(archive).rglob("*.json"))) == 2
 
 
 def test_a_second_checkpoint_loads_its_own_files(spark, data_dir, tmp_path):
