@@ -33,7 +33,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that a document of smaller doc_id has too."""
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
-    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
     kept = drop_repeated_lines(docs.select("doc_id", "text", others))
     return kept.select(*[changed[c].alias(c) if c in changed else F.col("others")[c].alias(c) for c in docs.columns])
 
