@@ -8,6 +8,7 @@ import pytest
 from tests.compare import spark_rows
 from tests.warehouse_model import load_report, warehouse
 from tillhouse import jobs
+from tillhouse.plans.padding import merge_padded
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,13 @@ def test_later_load_and_period(spark, compacted, data_dir):
     assert "PartitionFilters: [isnotnull(created_date" in plan
     again = [tuple(r)[:3] for r in wh.compact().collect()]
     assert len(again) >= len(first) and len({r[:2] for r in again}) == len(again)
+
+
+def test_merged_codes_have_no_padded_twin_left(spark, compacted):
+    wh, _ = compacted
+    merged, report = merge_padded(wh.tables())
+    assert not report.isEmpty()
+    wh.replace(merged)
+    assert merge_padded(wh.tables())[1].isEmpty()
+    known = {r.transaction_id for r in wh.table("transactions").collect()}
+    assert {r.transaction_id for r in wh.table("transaction_items").collect()} - {None} <= known

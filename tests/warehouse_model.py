@@ -557,7 +557,52 @@ def erased(folder: str) -> list[tuple]:
     )) for d in documents(folder)]
 
 
+def changes(folder: str) -> list[tuple]:
+    """Rows that the load adds or changes, with the names of changed columns."""
+    before = warehouse(folder)
+    after, out = load(before, batch(folder)), []
+    codes = {r["transaction_id"]: r["transaction_code"] for r in after["transactions"]}
+    products = {r["product_id"]: r["product_code"] for r in after["products"]}
+    for name, key in SURROGATE.items():
+        old = {r[key]: r for r in before[name]}
+        for r in after[name]:
+            was = old.get(r[key])
+            changed = None if was is None else [c for c in was if was[c] != r[c]]
+            if changed != []:
+                named = (codes[r["transaction_id"]], products[r["product_id"]]) if key == "item_id" else (r[f"{name[:-1]}_code"], None)
+                out.append((name, "update" if was else "insert", r[key], *named, changed))
+    return out
+
+
+def padded(folder: str) -> list[tuple]:
+    """Sets of rows whose codes are equal without the spaces around them, after the load."""
+    after, kept, sets = load(warehouse(folder), batch(folder)), {}, []
+    for name in ("stores", "customers", "products", "transactions"):
+        key, groups = SURROGATE[name], defaultdict(list)
+        for r in after[name]:
+            if r[f"{name[:-1]}_code"] is not None:
+                groups[fold(r[f"{name[:-1]}_code"].strip())].append((r[key], r[f"{name[:-1]}_code"].strip()))
+        for rows in groups.values():
+            kept.update({(key, i): min(rows)[0] for i, _ in rows})
+            if len(rows) > 1:
+                sets.append((name, key, min(rows)[0], min((c for _, c in rows), key=str.encode), len(rows)))
+
+    def now(row: dict, key: str):
+        return kept.get((key, row[key]), row[key])
+
+    headers = [r for r in after["transactions"] if now(r, "transaction_id") == r["transaction_id"]]
+    pairs = [(now(r, "transaction_id"), now(r, "product_id")) for r in after["transaction_items"]]
+    pairs = [*{p for p in pairs if None not in p}, *[p for p in pairs if None in p]]
+    referring = {
+        "store_id": [now(r, "store_id") for r in headers], "customer_id": [now(r, "customer_id") for r in headers],
+        "transaction_id": [t for t, _ in pairs], "product_id": [p for _, p in pairs],
+    }
+    return [(name, code, n, referring[key].count(first)) for name, key, first, code, n in sets]
+
+
 JOBS = {
+    "warehouse_change_feed": changes,
+    "merge_padded_codes": padded,
     "discounts_by_category_day": discounts,
     "product_price_history": price_history,
     "reconcile_load_by_file": accounts,

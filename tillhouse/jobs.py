@@ -125,6 +125,27 @@ def reconcile_load_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile.reconcile_load_by_file(wh, batch, landed_files(batch), scratch_path(spark, "not_inserted"))
 
 
+def warehouse_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load txn_docs and list every warehouse row that it adds or changes."""
+    from tillhouse.plans.changes import change_feed
+
+    wh = new_warehouse(spark, tables_dir)
+    before = wh.last_batch()
+    wh.load(docs(spark, tables_dir))
+    return change_feed(wh, before, wh.last_batch(), scratch_path(spark, "changes"))
+
+
+def merge_padded_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load txn_docs, then merge rows whose codes differ only in the spaces around them."""
+    from tillhouse.plans.padding import merge_padded
+
+    wh = new_warehouse(spark, tables_dir)
+    wh.load(docs(spark, tables_dir))
+    merged, report = merge_padded(wh.tables())
+    wh.replace(merged)
+    return report
+
+
 def erase_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erase names and e-mails of the customers that code_lookups asks for, also from the documents."""
     from tillhouse.plans import erasure

@@ -430,36 +430,38 @@ class Warehouse:
 
     # ---- upkeep -------------------------------------------------------------------------
     def compact(self) -> DataFrame:
-        """Rewrite all tables into few files, facts by day; returns rows and files per table and day.
+        """Rewrite all tables into few files, facts by day; returns rows and files per table and day."""
+        self.replace(self.tables())
+        return self.stored_files()
+
+    def replace(self, tables: Tables) -> None:
+        """Publish other contents for all five tables, in one commit.
 
         Transaction items are stored by the day of their transaction, and transactions a second time
-        by customer. The new tables replace the old ones in one commit, after a checksum has shown
-        that they hold the same rows.
+        by customer. Before the commit, a checksum has to show that the files hold the given rows.
         """
         batch_id = self.last_batch() + 1
         at = f"batch_id={batch_id}/attempt={self._start(batch_id)}"
-        old = self.tables()
         folders = self.folders("files") + self.folders("streams")
         day = F.col("created_at").cast("date")
         for name in [*S.TABLE_NAMES, BY_CUSTOMER]:
-            source = S.FACTS[0] if name == BY_CUSTOMER else name
-            held, before = self.folders(source), getattr(old, source)
-            rows = self._read(source, held, whole=True)
-            buckets = max(sum(f.row_count for f in held) // self.bucket_rows, 1)
+            source = "transactions" if name == BY_CUSTOMER else name
+            rows = getattr(tables, source)
+            buckets = max(self._rows(source, None) // self.bucket_rows, 1)
             if name in S.DIMENSIONS:
                 new = self._write_buckets(rows, name, _code_bucket(F.col(S.NATURAL_KEY[name]), buckets), buckets, batch_id, at)
             elif name == BY_CUSTOMER:
-                new = self._write_buckets(before, name, _bucket(F.col("customer_id"), buckets), buckets, batch_id, at)
+                new = self._write_buckets(rows, name, _bucket(F.col("customer_id"), buckets), buckets, batch_id, at)
             elif name == "transactions":
-                new = self._write_fact(rows.withColumn(DAY, day), name, batch_id, at, tier=-1)
+                dated = rows.withColumns({DAY: day, CODE_KEY: code_key(F.col("transaction_code"))})
+                new = self._write_fact(dated, name, batch_id, at, tier=-1)
             else:
-                days = old.transactions.groupBy("transaction_id").agg(F.min(day).alias(DAY))
+                days = tables.transactions.groupBy("transaction_id").agg(F.min(day).alias(DAY))
                 new = self._write_fact(rows.join(days, "transaction_id", "left"), name, batch_id, at, tier=-1)
-            if row_checksum(self._read(name, new)) != row_checksum(before):
-                raise RuntimeError(f"the rewritten table {name} differs from the old one; nothing was replaced")
+            if row_checksum(self._read(name, new)) != row_checksum(rows):
+                raise RuntimeError(f"the new files of {name} differ from the rows given; nothing was replaced")
             folders += new
         self.commits.write(batch_id, folders)
-        return self.stored_files()
 
     def stored_files(self) -> DataFrame:
         """(table_name, created_date, row_count, file_count) of compacted tables, counted in their files."""
@@ -473,9 +475,14 @@ class Warehouse:
         return reduce(DataFrame.unionByName, parts)
 
     # ---- reports ------------------------------------------------------------------------
-    def _rows(self, name: str, batch_id: int) -> int:
+    def _rows(self, name: str, batch_id: int | None) -> int:
         return sum(f.row_count for f in self.folders(name, batch_id))
 
+    def replaced(self, name: str, first: int, second: int) -> tuple[DataFrame, DataFrame]:
+        """Rows of a table as of two batches, without those in folders that both have."""
+        a, b = self.folders(name, first), self.folders(name, second)
+        return self._read(name, [f for f in a if f not in b]), self._read(name, [f for f in b if f not in a])
+
     def compare_batches(self, first: int, second: int) -> DataFrame:
         """Per table: rows after each batch, rows the second added, and rows it changed.
 
@@ -484,8 +491,7 @@ class Warehouse:
         """
         counts = []
         for name in S.TABLE_NAMES:
-            a, b = self.folders(name, first), self.folders(name, second)
-            old, new = self._read(name, [f for f in a if f not in b]), self._read(name, [f for f in b if f not in a])
+            old, new = self.replaced(name, first, second)
             key = S.SURROGATE_KEY[name]
             same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in old.columns]
             changed = old.alias("a").join(new.alias("b"), F.col(f"a.{key}") == F.col(f"b.{key}")).where(~reduce(Column.__and__, same))
