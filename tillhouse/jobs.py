@@ -75,8 +75,11 @@ def landed_files(batch: DataFrame) -> DataFrame:
 def load_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load txn_docs into the warehouse; per table rows before, inserted and after."""
     wh = new_warehouse(spark, tables_dir)
-    batch = docs(spark, tables_dir)
-    return wh.load(batch, files=landed_files(batch))
+    checked = load.checked_batch(docs(spark, tables_dir)).persist()
+    try:
+        return wh.load_checked(checked, landed_files(checked))
+    finally:
+        checked.unpersist()
 
 
 def load_then_sales_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,8 +124,8 @@ def reconcile_load_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillhouse.plans import reconcile
 
     wh = new_warehouse(spark, tables_dir)
-    batch = docs(spark, tables_dir)
-    return reconcile.reconcile_load_by_file(wh, batch, landed_files(batch), scratch_path(spark, "not_inserted"))
+    checked = load.checked_batch(docs(spark, tables_dir)).checkpoint()
+    return reconcile.reconcile_load_by_file(wh, checked, landed_files(checked), scratch_path(spark, "not_inserted"))
 
 
 def warehouse_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,8 +76,11 @@ def with_verdicts(docs: DataFrame) -> DataFrame:
 
 
 def validate_landing_batch(docs: DataFrame) -> DataFrame:
-    """Per landed file: documents, fatal documents, status and the first fatal reason."""
-    checked = docs.withColumn("fatal_reason", fatal_reason())
+    """Per landed file: documents, fatal documents, status and the first fatal reason.
+
+    Documents that with_verdicts() has judged are not judged again.
+    """
+    checked = docs if "fatal_reason" in docs.columns else docs.withColumn("fatal_reason", fatal_reason())
     return checked.groupBy("src_file").agg(
         F.count_distinct("rec_pos").alias("doc_count"),
         F.count("fatal_reason").alias("fatal_count"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse import schema as S
 from tillhouse.functions import collated
 from tillhouse.operators.reshape import DOC_KEY
-from tillhouse.plans.load import checked_batch
 from tillhouse.plans.warehouse import Warehouse
 
 FATES = ["quarantined", "unresolved", "already_stored", "repeated", "inserted"]
@@ -41,13 +40,13 @@ def document_fates(checked: DataFrame, stored: DataFrame, added: DataFrame) -> D
     )
 
 
-def reconcile_load_by_file(wh: Warehouse, docs: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+def reconcile_load_by_file(wh: Warehouse, checked: DataFrame, files: DataFrame, folder: str) -> DataFrame:
     """Load documents, write those not inserted with their fate to `folder`, and count by file.
 
+    checked: documents that checked_batch() has judged, stored, as they are read several times;
     files: the ledger rows of the landing files that the documents came from.
     """
     stored = wh.table("transactions")
-    checked = checked_batch(docs).checkpoint()
     wh.load_checked(checked, files)
     batch = wh.last_batch()
     fates = document_fates(checked, stored, wh.added_facts("transactions", batch))
