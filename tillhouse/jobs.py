@@ -17,7 +17,7 @@ from tillhouse import schema as S
 from tillhouse.operators import identity, reports, reshape, validate
 from tillhouse.operators.merge import assign_ids, max_id
 from tillhouse.plans import analytics as A
-from tillhouse.plans import integrity, load, prices
+from tillhouse.plans import baskets, integrity, load, prices
 from tillhouse.plans.load import Tables
 from tillhouse.plans.nest import nest_transactions as _nest
 from tillhouse.plans.warehouse import LoadInterrupted, Warehouse
@@ -25,6 +25,7 @@ from tillhouse.functions import collated
 from tillhouse.functions.times import file_time
 from tillhouse.session import checkpoint_root, scratch_path
 from tillhouse.sources import landing
+from tillhouse.sources.fields import profile_fields
 
 WAREHOUSE_TABLES = {n: f"wh_{n}" for n in S.TABLE_NAMES}
 
@@ -170,6 +171,11 @@ def validate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.file_verdicts(landing_listing(spark, tables_dir))
 
 
+def profile_landing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types that the eligible landing files hold, against those that a load reads."""
+    return profile_fields(landing_listing(spark, tables_dir))
+
+
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents of the accepted landing files; rejected files are written with their reason."""
     documents, rejected = landing.ingest(landing_listing(spark, tables_dir))
@@ -425,6 +431,12 @@ def customer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFram
     return identity.customer_identity_clusters(docs(spark, tables_dir), table(spark, tables_dir, "wh_customers"))
 
 
+def basket_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed baskets of unusual size, price or quantity for their store."""
+    t = given_tables(spark, tables_dir)
+    return baskets.basket_anomaly_scores(docs(spark, tables_dir), t.transactions, t.transaction_items, t.stores)
+
+
 def approx_distinct_customers_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_customers_by_store(docs(spark, tables_dir))
 
