@@ -2,12 +2,14 @@
 
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillhouse.llm import queries
 from tillhouse.llm.chat import escape, format_branches, read_spans, read_turns, unescape
 from tillhouse.llm.packing import WordTokens, pack, packing_plan, token_pieces
 from tillhouse.llm.shards import shard_by_metadata
@@ -29,6 +31,14 @@ def test_remembered_words_give_the_tokenizers_ids(tokenizer_file):
         assert np.frombuffer(tokens.encode(text), "<u4").tolist() == ids
 
 
+def test_other_tokenizers_get_texts_whole():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokens = WordTokens(file.read())
+    for text in ("Two  Words,\nÉ", "", " a", "x" * 5000):
+        ids = tokens.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == ids
+
+
 def test_packing_keeps_every_token_and_wastes_little(spark, tokenizer_file):
     pick = random.Random(2)
     texts = [" ".join(pick.choice("abcdefgh") for _ in range(pick.randint(0, 90))) for _ in range(300)] + [None, "", "a " * 1000]
@@ -81,6 +91,22 @@ def test_rows_without_or_with_one_key_are_divided_as_well(spark):
     assert max(sizes) - min(sizes) < 0.05 * sum(sizes) / 8
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf0.01"])
+def test_documents_are_numbered_without_gaps_in_shards_of_near_equal_bytes(spark, data_dir, tables):
+    rows = queries.metadata_shards(spark, f"{data_dir}/{tables}").collect()
+    texts = spark.read.parquet(f"{data_dir}/{tables}/documents.parquet").select("doc_id", "text").collect()
+    own = [(r.doc_id, (r.text or "").encode()) for r in texts]
+    expected = sorted((doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in own)
+    assert sorted((r.doc_id, r["size"], r.text_crc32) for r in rows) == expected
+    shards = defaultdict(list)
+    for r in rows:
+        shards[r.shard].append((r.slot, r["size"]))
+    assert set(shards) <= set(range(40))
+    assert all(sorted(slot for slot, _ in held) == list(range(len(held))) for held in shards.values())
+    sizes = [sum(size for _, size in shards[n]) for n in range(40)]
+    assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
+
+
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 
 
@@ -106,6 +132,15 @@ def test_best_branch_of_a_reply_tree_becomes_a_conversation(spark):
     assert format_branches(spark.createDataFrame([], MESSAGES)).count() == 0
 
 
+def test_very_long_and_many_turns_are_formatted_whole(spark):
+    # Made-up chat turns.
+    long = "### </turn>\n\\" * 100_000
+    rows = [(1, 1, None, "user", long, 1.0), (1, 2, 1, "assistant", long, 1.0)]
+    formatted = format_branches(spark.createDataFrame(rows, MESSAGES))
+    found = formatted.select(read_turns(F.col("formatted")).alias("t"), read_spans("formatted", "loss_spans").alias("l")).first()
+    assert [tuple(t) for t in found.t] == [("user", long), ("assistant", long)] and found.l == long
+
+
 def test_escaping_is_reversible(spark):
     pick = random.Random(4)
     texts = ["".join(pick.choice(["\\", "#", "###", "</turn>", "<", "/", "\n", ":", "a"]) for _ in range(12)) for _ in range(300)]

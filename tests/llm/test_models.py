@@ -27,6 +27,24 @@ def test_language_of_odd_texts(spark):
     assert {r.f.lang for r in odd.select(detect_language(F.col("text"), nothing).alias("f")).collect()} == {"und"}
 
 
+def test_the_same_documents_give_the_same_language_model(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    one, other = (fit_languages(docs.repartition(n), 200) for n in (1, 7))
+    assert np.array_equal(one.weights, other.weights) and one.temperature == other.temperature
+    assert np.count_nonzero(one.weights)
+
+
+def test_very_long_texts_are_judged_whole(spark):
+    # Made-up words.
+    docs = spark.createDataFrame([(1, "uno dos tres", "es"), (2, "one two three", "en")], "doc_id long, text string, lang string")
+    long = spark.createDataFrame([("one two " + "uno dos tres " * 300_000,)], "text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    found = long.select(
+        detect_language(F.col("text"), fit_languages(docs)).alias("f"), quality_score(F.col("text"), fit_quality(docs, labels)).alias("q")
+    ).first()
+    assert found.f.lang == "es" and found.q > 0.5
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     found = queries.document_quality(spark, f"{data_dir}/sf0.01").where("held_out")
     rows = found.join(spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet"), "doc_id").where("quality is not null").collect()

@@ -13,7 +13,8 @@ and, in roles, every colon. So control strings never occur in a text, and `unesc
 
 Null texts and roles are empty. A message whose parent is missing starts a tree. Messages that
 reply to one another in a circle reach no first message and are left out. Of rows that repeat a
-message_id in a tree, the smallest by parent, role and text counts.
+message_id in a tree, the smallest by parent, role and text counts. Of branches with equal scores the
+one whose last message has the smaller id ranks first.
 """
 
 from __future__ import annotations

@@ -7,7 +7,8 @@ penalties, which leave most weights zero. A fifth of the sample is kept apart to
 temperature at which the probabilities fit best.
 
 Null texts and texts without any letter are `und` with score 0. So is every text if there was
-nothing to learn from.
+nothing to learn from. Equal texts get equal predictions; of two equally likely languages the first by
+name is taken. Repeated rows count each time in what is learned.
 """
 
 from __future__ import annotations
@@ -107,9 +108,12 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
 def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Learn from `text` and `lang`; rows without either are left out.
 
-    `sample_rows` bounds how many rows the weights are fitted to. The counts cover all rows.
+    `sample_rows` bounds how many rows the weights are fitted to. They are drawn by a hash of the text
+    and, where there is one, the doc_id, so the same rows give the same model however they are
+    partitioned. The counts cover all rows.
     """
-    docs = docs.where("text is not null and lang is not null").select("text", "lang")
+    drawn_by = F.xxhash64(*[c for c in ("doc_id", "text") if c in docs.columns]).alias("mark")
+    docs = docs.where("text is not null and lang is not null").select("text", "lang", drawn_by)
     held, n_docs = document_frequencies(docs)
     idf = np.log((1 + n_docs) / (1 + held)) + 1
     sizes = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
@@ -123,15 +127,16 @@ def fit_languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageMo
     def sparse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for text, lang in frame.itertuples(index=False):
+            for text, lang, mark in frame.itertuples(index=False):
                 counts = ngram_counts(text)
                 at = np.flatnonzero(counts)
-                rows.append((lang, at.astype("<i4").tobytes(), counts[at].astype("<i4").tobytes()))
-            yield pd.DataFrame(rows, columns=["lang", "features", "counts"])
+                rows.append((mark, lang, at.astype("<i4").tobytes(), counts[at].astype("<i4").tobytes()))
+            yield pd.DataFrame(rows, columns=["mark", "lang", "features", "counts"])
 
-    drawn = docs.where(F.rand(1) < share[F.col("lang")]).limit(2 * sample_rows)
+    part = F.shiftrightunsigned("mark", 11) / 2.0**53  # evenly spread from 0 to 1
+    drawn = docs.where(part < share[F.col("lang")]).limit(2 * sample_rows)
     rows = []
-    for r in drawn.mapInPandas(sparse, "lang string, features binary, counts binary").collect():
+    for r in sorted(drawn.mapInPandas(sparse, "mark long, lang string, features binary, counts binary").collect()):
         features = np.frombuffer(r.features, "<i4")
         values = np.frombuffer(r.counts, "<i4") * idf[features]
         rows.append((features, values / np.sqrt(values @ values), languages.index(r.lang)))

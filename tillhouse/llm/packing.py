@@ -7,10 +7,13 @@ Equal sequences are planned once, with their number. Pieces then find their plac
 length and their rank among pieces of that length, in a join with the plan.
 
 Null text counts as empty: such a document is one piece that holds the end-of-document id alone.
+Repeated rows are packed each for itself. Pieces of one length take their places by doc_id and piece,
+and it does not matter which of two equal ones comes first.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections import Counter
@@ -30,10 +33,12 @@ CACHED = 400_000
 class WordTokens(dict):
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
-    For byte-level BPE tokenizers that lower the case, drop white space and split the rest by
+    Made for byte-level BPE tokenizers that lower the case, drop white space and split the rest by
     SPLIT. The dictionary holds the ids of parts between spaces and line ends. A part that it
     lacks is put together from its words, which are remembered as well. CACHED bounds either
     memory: a full one takes no more parts, and forgets its words.
+
+    Texts go whole to a tokenizer whose settings are others.
     """
 
     # Characters that Unicode normalisation leaves alone, and whose lower case is one character.
@@ -41,6 +46,17 @@ class WordTokens(dict):
     # The tokenizer's split pattern, for lower-case text of such characters.
     SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
     SPECIAL = "<|"  # how special tokens start
+    # The settings that all this holds for.
+    NORMALIZERS = [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ]
+    WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    SPLITTERS = [
+        {"type": "Split", "pattern": {"Regex": WORDS}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -50,8 +66,20 @@ class WordTokens(dict):
         self.model = self.tokenizer.model
         self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.words: dict[str, bytes] = {}
+        self.by_word = self._works_by_word(json.loads(tokenizer_json))
+
+    @classmethod
+    def _works_by_word(cls, settings: dict) -> bool:
+        return (
+            (settings["normalizer"] or {}).get("normalizers") == cls.NORMALIZERS
+            and (settings["pre_tokenizer"] or {}).get("pretokenizers") == cls.SPLITTERS
+            and not (settings["truncation"] or settings["padding"] or settings["model"].get("dropout"))
+            and all(t["content"].startswith(cls.SPECIAL) for t in settings["added_tokens"])
+        )
 
     def encode(self, text: str) -> bytes:
+        if not self.by_word:
+            return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, part: str) -> bytes:

@@ -9,7 +9,8 @@ their vectors. All pairs together cost as little as the single features:
 
 The machine is fitted to a bounded sample of labelled documents. Null text counts as empty, and
 an empty text is scored by its structure alone. Without labels of both kinds every score is the
-share of good labels, or 0.5 if there are none.
+share of good labels, or 0.5 if there are none. Equal texts get equal scores; of several labels for one
+document the lower one counts.
 """
 
 from __future__ import annotations
