@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.reshape import STAGING
+from tillhouse.session import local_rows
 
 
 def write_staging(docs: DataFrame, root: str) -> DataFrame:
@@ -20,4 +21,4 @@ def write_staging(docs: DataFrame, root: str) -> DataFrame:
         path = f"{root.rstrip('/')}/{name}"
         stage(docs).write.mode("overwrite").parquet(path)
         counts.append((name, spark.read.parquet(path).count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    return local_rows(spark, counts, "table_name string, rows bigint")

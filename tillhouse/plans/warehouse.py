@@ -50,6 +50,7 @@ from tillhouse.plans.load import (
     upsert_products,
     upsert_stores,
 )
+from tillhouse.session import local_rows
 
 DAY, CODE_KEY, BUCKET = "created_date", "code_key", "bucket"
 BUCKET_ROWS = 2_000_000
@@ -282,7 +283,7 @@ class Warehouse:
     # ---- writing ------------------------------------------------------------------------
     def _start(self, batch_id: int) -> str:
         attempt = uuid.uuid4().hex[:12]
-        started = self.spark.createDataFrame([(attempt, _now())], "attempt string, started_at timestamp_ntz")
+        started = local_rows(self.spark, [(attempt, _now())], "attempt string, started_at timestamp_ntz")
         started.coalesce(1).write.mode("append").parquet(f"{self.root}/_attempts/batch_id={batch_id}")
         return attempt
 
@@ -508,7 +509,8 @@ class Warehouse:
 
     def report_between(self, first: int, last: int) -> DataFrame:
         counts = [(n, self._rows(n, first), self._rows(n, last)) for n in S.TABLE_NAMES]
-        return self.spark.createDataFrame(
+        return local_rows(
+            self.spark,
             [(n, before, after - before, after) for n, before, after in counts],
             "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint",
         )

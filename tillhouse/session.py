@@ -1,10 +1,13 @@
-"""Where jobs keep the data they write: under the cluster's shared checkpoint folder."""
+"""Where jobs keep the data they write, under the cluster's shared checkpoint folder, and small local tables."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,3 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def local_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few given rows as a table that is part of the plan, so reading it starts no Python worker."""
+    fields = T.DataType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(fields.names)
+    return spark.createDataFrame(pa.Table.from_arrays([pa.array(c) for c in columns], names=fields.names), fields)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse import schema as S
+from tillhouse.session import local_rows
 from tillhouse.sources.landing import eligible
 
 FOUND = "path string, type string, occurrences long, documents long"
@@ -95,7 +96,7 @@ def profile_fields(files: DataFrame, schema: T.StructType = S.DOCUMENT) -> DataF
     Null is expected wherever the schema has the path. A path of the schema that no document holds
     gives one row of type `missing`. Files are read once, and each task passes on counts alone.
     """
-    known = files.sparkSession.createDataFrame(schema_fields(schema), "path string, known string")
+    known = local_rows(files.sparkSession, schema_fields(schema), "path string, known string")
     counts = eligible(files).select("content").mapInPandas(_count_fields, FOUND).groupBy("path", "type").agg(
         F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")
     )
