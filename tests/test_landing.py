@@ -115,6 +115,20 @@ def test_only_one_whole_json_array_is_accepted(spark):
     assert quantities == [3, None, 9007199254740993]
 
 
+def test_repeated_names_are_taken_where_the_session_allows_them(spark):
+    # A made-up file with a repeated name.
+    text = '[{"transaction_code": "A", "transaction_code": "B", "line_items": []}]'
+    files = spark.createDataFrame([("incoming/a.json", text)], "path string, content string")
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    assert landing.parsed_files(files).first().reject_reason == "bad_json"
+    spark.conf.set(setting, "true")
+    try:
+        row = landing.parsed_files(files).first()
+        assert row.reject_reason is None and row.docs[0].transaction_code == "B"
+    finally:
+        spark.conf.unset(setting)
+
+
 def _old_file(root: Path, name: str, code: str, days: int) -> Path:
     """A made-up landing file dated some days back."""
     path = root / "incoming" / name
