@@ -114,3 +114,14 @@ def test_staging_holds_only_the_last_batch(spark, data_dir, tmp_path):
     jobs.stage_overwrite(spark, f"{data_dir}/odd")
     folder = jobs.checkpoint_root(spark) + "/staging"
     assert spark.read.parquet(f"{folder}/stg_stores").count() == docs.count()
+
+
+def test_batch_is_judged_once(spark, tmp_path):
+    """Merges read the judged documents from storage and do not judge the landed ones again."""
+    item = {"product_code": "P1", "sku": "S1", "category": "C", "unit_price": 1.0, "quantity": 2}
+    document = {"transaction_code": "T", "timestamp": "2026-01-01T00:00:00", "line_items": [item]}
+    rows = [{"src_file": f, "rec_pos": 0, **document} for f in ("a.json", "a.json", "b.json")]
+    spark.createDataFrame(rows, schema.LANDED_DOCUMENT).write.parquet(f"{tmp_path}/txn_docs.parquet")
+    batch = jobs._batch(spark, str(tmp_path))
+    assert batch.count() == 2
+    assert not [f for f in batch.inputFiles() if "txn_docs" in f]

@@ -50,7 +50,7 @@ from tillhouse.plans.load import (
     upsert_products,
     upsert_stores,
 )
-from tillhouse.session import local_rows
+from tillhouse.session import kept, local_rows
 
 DAY, CODE_KEY, BUCKET = "created_date", "code_key", "bucket"
 BUCKET_ROWS = 2_000_000
@@ -343,12 +343,8 @@ class Warehouse:
         interrupt_after='dimensions' stops the load after the dimension tables are written,
         leaving the batch unpublished.
         """
-        # The loadable documents feed five merges. Lost parts are computed again from the source.
-        checked = checked_batch(docs).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self.load_checked(checked, files, source, interrupt_after)
-        finally:
-            checked.unpersist()
+        # The loadable documents feed five merges.
+        return self.load_checked(kept(checked_batch(docs), "batch"), files, source, interrupt_after)
 
     def load_checked(self, checked: DataFrame, files=None, source=None, interrupt_after=None) -> DataFrame:
         """Load documents that checked_batch() has judged; they are read several times."""
