@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests import warehouse_model as model
 from tests.compare import normalised_rows, spark_rows
 from tillhouse import jobs, schema
+from tillhouse.functions import collated
+from tillhouse.operators import merge
 from tillhouse.plans import analytics, warehouse
 from tillhouse.plans.staging import write_staging
 from tillhouse.streaming.landing import run_continuous_load
@@ -125,3 +127,15 @@ def test_batch_is_judged_once(spark, tmp_path):
     batch = jobs._batch(spark, str(tmp_path))
     assert batch.count() == 2
     assert not [f for f in batch.inputFiles() if "txn_docs" in f]
+
+
+def test_codes_of_a_large_batch_are_looked_up_without_sorting(spark, monkeypatch):
+    """Sorting works out how codes compare at every comparison."""
+    monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
+    arrived, stored = (
+        spark.createDataFrame([(c,) for c in codes], "code string").select("code", collated("code").alias("_k"))
+        for codes in (["t-e1", "T-2", "t-3"], ["T-É1", "t-2 ", "T-3", "T-4", None])
+    )
+    absent = merge._Arrivals(arrived, ["_k"]).absent_from(stored)
+    assert [r.code for r in absent.collect()] == ["T-2"]
+    assert "SortMergeJoin" not in absent._jdf.queryExecution().executedPlan().toString()

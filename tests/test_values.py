@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import reduce
 
@@ -19,9 +20,11 @@ from tillhouse.functions.numbers import (
     round_money,
     shortest_decimal,
 )
-from tillhouse.functions.times import file_time
+from tillhouse.functions.times import conform_datetime, file_time, parse_timestamp
 from tillhouse.operators.identity import connected_codes
 from tillhouse.plans.analytics import _avg_money
+from tillhouse.plans.load import conformed_headers
+from tillhouse.schema import LANDED_DOCUMENT
 
 WIDE = Context(prec=400)
 PRICES = [None, 0.0, 4.995, 4.99499999999999, -4.995, 0.0049999999999999996, 0.005, 1e-7, 999999.994, 999999.995, 1e30, -1e30]
@@ -94,6 +97,29 @@ def test_file_times_do_not_depend_on_the_session_zone(spark, zone):
     assert [r[0] for r in rows] == [str(dt.datetime(2025, 3, 9, 2, 30)), None, None]
 
 
+def test_times_are_rounded_to_seconds_in_any_zone(spark):
+    texts = {
+        "2026-03-29T02:30:00.5+02:00": "2026-03-29 02:30:01", " 1969-12-31 23:59:59.5\n": "1970-01-01 00:00:00",
+        "1969-12-31T23:59:58.499999Z": "1969-12-31 23:59:58", "2026-02-28": "2026-02-28 00:00:00",
+        "2026-02-30": None, "2026-01-01T10:11": None, "2026-01-01  10:11:12": None, "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", conform_datetime(parse_timestamp(F.col("t"))).cast("string"))
+    assert dict(rows.collect()) == texts
+
+
+def test_header_code_is_small_enough_to_be_compiled(spark, capsys, tmp_path):
+    """The JVM interprets methods of more than 8000 bytes, which takes many times as long."""
+    spark.createDataFrame([], LANDED_DOCUMENT).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        conformed_headers(spark.read.parquet(f"{tmp_path}/docs")).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_a_chain_of_2000_shared_addresses_is_one_cluster(spark):
     links = [(f"c{i:05}", f"m{i + k}") for i in range(2000) for k in (0, 1)] + [("alone", None), ("b1", "x"), ("b2", "x")]
     rows = connected_codes(spark.createDataFrame(links, "code_key string, email_key string")).collect()
