@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema as S
-from tillhouse.functions import collated
+from tillhouse.operators.codes import match_keys
 from tillhouse.operators.reshape import DOC_KEY
 from tillhouse.plans.warehouse import Warehouse
 
@@ -19,11 +19,11 @@ def document_fates(checked: DataFrame, stored: DataFrame, added: DataFrame) -> D
     checked: documents with the verdict on their file; stored: transactions before the load;
     added: those that the load added, with their src_file and rec_pos.
     """
-    cut = F.substring("transaction_code", 1, S.CODE_LENGTH)
-    docs = checked.withColumn("_k", collated(cut))
+    cut = checked.withColumn("_cut", F.substring("transaction_code", 1, S.CODE_LENGTH))
+    docs, stored = match_keys((cut, "_cut"), (stored.select("transaction_code"), "transaction_code"))
     codes = docs.select("_k").where("_k is not null").distinct()
     # Stored codes are first cut to those of the batch, which may be few enough to broadcast.
-    known = stored.select(collated("transaction_code").alias("_k")).join(codes, "_k", "left_semi").distinct()
+    known = stored.select("_k").join(codes, "_k", "left_semi").distinct()
     added = added.select(*DOC_KEY, F.col("total_amount").alias("amount_stored"), F.lit(True).alias("_added"))
     fate = (
         F.when(F.col("quarantined"), "quarantined")
@@ -36,7 +36,7 @@ def document_fates(checked: DataFrame, stored: DataFrame, added: DataFrame) -> D
         docs.join(known.withColumn("_known", F.lit(True)), "_k", "left")
         .join(added, DOC_KEY, "left")
         .withColumn("fate", fate)
-        .drop("_k", "_known", "_added")
+        .drop("_cut", "_k", "_known", "_added")
     )
 
 
