@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schema as S
-from tillhouse.functions import collated, strip_ws
+from tillhouse.functions import strip_ws
+from tillhouse.operators.codes import match_keys
 from tillhouse.plans.load import Tables
 
 # The fact table whose rows refer to each table.
@@ -22,12 +23,11 @@ REFERRING = {
 }
 
 
-def padded_sets(rows: DataFrame, key: str, code: str) -> DataFrame:
+def padded_sets(keyed: DataFrame, key: str) -> DataFrame:
     """(_k, kept, code, merged_rows): sets of rows with one code but for spaces, case and accents."""
-    trimmed = strip_ws(code)
     return (
-        rows.where(F.col(code).isNotNull()).groupBy(collated(trimmed).alias("_k"))
-        .agg(F.min(key).alias("kept"), F.min(trimmed).alias("code"), F.count(F.lit(1)).alias("merged_rows"))
+        keyed.groupBy("_k")
+        .agg(F.min(key).alias("kept"), F.min("trimmed").alias("code"), F.count(F.lit(1)).alias("merged_rows"))
         .where("merged_rows > 1")
     )
 
@@ -47,8 +47,9 @@ def merge_padded(tables: Tables) -> tuple[Tables, DataFrame]:
     merged, sets = tables.as_dict(), {}
     for name in REFERRING:
         key, code = S.SURROGATE_KEY[name], S.NATURAL_KEY[name]
-        sets[name] = padded_sets(merged[name], key, code).checkpoint()
-        keyed = merged[name].where(F.col(code).isNotNull()).select(key, collated(strip_ws(code)).alias("_k"))
+        coded = merged[name].where(F.col(code).isNotNull()).select(key, strip_ws(code).alias("trimmed"))
+        keyed, = match_keys((coded, "trimmed"))
+        sets[name] = padded_sets(keyed, key).checkpoint()
         members = keyed.join(sets[name].select("_k", "kept"), "_k").select(key, "kept").checkpoint()
         rows = merged[name].join(members, key, "left").where(F.col("kept").isNull() | (F.col("kept") == F.col(key)))
         trimmed = F.when(F.col("kept").isNotNull(), strip_ws(code)).otherwise(F.col(code))
