@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import collated, exact_total, fit_price, shortest_decimal
+from tillhouse.functions import exact_total, fit_price, shortest_decimal
+from tillhouse.operators.codes import match_keys
 from tillhouse.operators.reports import event_time, first_per_code
 from tillhouse.operators.reshape import DOC_KEY, ITEM_KEY
 
 
-def _stored_products(products: DataFrame) -> DataFrame:
-    """One stored product per collated code, that of the smallest id."""
+def _first_products(keyed: DataFrame) -> DataFrame:
+    """One stored product per key of a code, that of the smallest id."""
     return (
-        products.where("product_code is not null")
-        .groupBy(collated("product_code").alias("_k"))
+        keyed.where("_k is not null").groupBy("_k")
         .agg(F.min(F.struct("product_id", "product_code", "category", "price")).alias("p"))
         .select("_k", "p.product_code", "p.category", "p.price")
     )
@@ -30,12 +30,13 @@ def discounts_by_category_day(batch: DataFrame, products: DataFrame) -> DataFram
     sold = first.select("sales_date", F.inline("line_items")).where("unit_price is not null and quantity is not null")
     paid = shortest_decimal(F.col("unit_price"))
     # Equal items are added up first, so a product that everybody buys is a few rows in the join.
-    lines = sold.groupBy(collated("product_code").alias("_k"), "sales_date", paid.alias("paid")).agg(
+    sold, keyed = match_keys((sold, "product_code"), (products, "product_code"))
+    lines = sold.groupBy("_k", "sales_date", paid.alias("paid")).agg(
         F.sum("quantity").alias("quantity")
     )
     off = (F.col("price").cast("decimal(37,22)") - F.col("paid").cast("decimal(37,22)")).cast("decimal(38,22)")
     return (
-        lines.join(_stored_products(products), "_k", "left")
+        lines.join(_first_products(keyed), "_k", "left")
         .groupBy("category", "sales_date")
         .agg(
             F.sum("quantity").alias("units"),
@@ -61,9 +62,9 @@ def product_price_history(batch: DataFrame, products: DataFrame) -> DataFrame:
         batch.select(*DOC_KEY, event_time().alias("valid_from"), F.posexplode("line_items").alias("item_pos", "item"))
         .select(*ITEM_KEY, "valid_from", "item.product_code", "item.unit_price")
         .where("product_code is not null")
-        .withColumn("_k", collated("product_code"))
     )
-    stored = _stored_products(products)
+    items, keyed = match_keys((items, "product_code"), (products, "product_code"))
+    stored = _first_products(keyed)
     seen = (
         items.where("unit_price is not null and valid_from is not null")
         .withColumn("price", fit_price(F.col("unit_price")))
