@@ -188,3 +188,14 @@ def test_load_records_every_file_in_the_ledger(spark, data_dir):
     listed = warehouse.ledger()
     assert listed.count() - before == batch.where("src_file is not null").select("src_file").distinct().count()
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_documents_are_parsed_once(spark):
+    content = '[{"transaction_code": "T1", "line_items": []}, {"transaction_code": "T2", "line_items": []}]'
+    files = spark.createDataFrame([("incoming/a.json", content), ("incoming/b.json", "[1]"), ("incoming/c.json", "[]")], "path string, content string")
+    found = landing.documents_of(landing.parsed_files(files))
+    assert sorted(found.select("src_file", "rec_pos", "transaction_code").collect()) == [
+        ("incoming/a.json", 0, "T1"), ("incoming/a.json", 1, "T2")
+    ]
+    # Once for the documents, once for their raw text.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
