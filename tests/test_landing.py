@@ -199,3 +199,11 @@ def test_documents_are_parsed_once(spark):
     ]
     # Once for the documents, once for their raw text.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
+
+
+def test_verdicts_do_not_parse_checked_files_again(spark):
+    files = _listing(spark)
+    checked = landing.parsed_files(landing.eligible(files)).checkpoint()
+    found = landing.file_verdicts(files, checked)
+    assert sorted(found.collect(), key=str) == sorted(landing.file_verdicts(files).collect(), key=str)
+    assert "from_json(" not in found._jdf.queryExecution().optimizedPlan().toString()
